@@ -87,15 +87,20 @@ def active_engines(readings: DataFrame, week_days: int = 7) -> DataFrame:
     )
 
 
+def _with_every_sensor(rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Add a row of nulls per sensor, so that a report by sensor is whole even without readings."""
+    names = small_table(rows.sparkSession, zip(sensors), "sensor string")
+    return rows.unionByName(names, allowMissingColumns=True)
+
+
 def split_drift(readings: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS) -> DataFrame:
     """Per sensor, the exact Kolmogorov-Smirnov distance between train and test values."""
     values = stage_readings(readings.where(F.col("dataset_split").isin(SPLITS)), sensors).unpivot(
         ["dataset_split"], list(sensors), "sensor", "reading"
     )
-    every_sensor = small_table(readings.sparkSession, zip(sensors), "sensor string")
     has_value = F.col("reading").isNotNull()
     counts = (
-        values.unionByName(every_sensor, allowMissingColumns=True)
+        _with_every_sensor(values, sensors)
         .groupBy("sensor", "reading")
         .agg(*(F.count_if(has_value & (F.col("dataset_split") == s)).alias(s) for s in SPLITS))
     )
@@ -121,7 +126,7 @@ def label_correlations(readings: DataFrame) -> DataFrame:
     """Each feature's Pearson correlation with the label, over the train rows where it is set."""
     by_sensor = features_by_sensor(labelled_train_features(readings), leading=["true_rul"])
     moments = summarise_columns(
-        by_sensor,
+        _with_every_sensor(by_sensor, INFORMATIVE_SENSORS),
         feature_names(["s"]),
         "kind",
         lambda feature: {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wearline.schema import INFORMATIVE_SENSORS, feature_names
+from wearline.schema import INFORMATIVE_SENSORS, as_struct, feature_names
 
 
 def features_by_sensor(
@@ -47,7 +47,6 @@ def small_table(
     spark: SparkSession, records: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A DataFrame of a few computed records. Sent as Arrow, it needs no Python worker."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_struct(schema)
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 BLOCK_CYCLES = "spark.wearline.blockCycles"
 # The most rows that a join side may have to be broadcast.
 BROADCAST_ROWS = "spark.wearline.broadcastRows"
+# A table of up to this many bytes is rewritten whole by an upsert, which also merges its files.
+SMALL_TABLE_BYTES = "spark.wearline.smallTableBytes"
 # Connection string of the relational database that predictions are published to.
 JDBC_URL = "spark.wearline.jdbcUrl"
 
@@ -21,6 +23,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Wide plans are compiled once, not again for every task of the daily job or stream batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +50,10 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(32 * 1024 * 1024)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, as named in ``spark.checkpoint.dir``.
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -15,6 +16,10 @@ def safe_name(text: str) -> str:
     return quote(text, safe="").replace(".", "%2E").replace("%", "+")
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path in a Hadoop file system: local, HDFS or an object store."""
@@ -26,7 +31,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def unused_child(self) -> "Folder":
@@ -42,7 +47,19 @@ class Folder:
         if not file_system.exists(location):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not _is_hidden(name))
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each visible file in the folder, or of the file itself, by full path."""
+        file_system, location = self._resolve()
+        sizes = {}
+        for status in file_system.listStatus(location):
+            path = status.getPath().toString()
+            if not _is_hidden(path.rpartition("/")[2]):
+                if status.isDirectory():
+                    raise IsADirectoryError(f"Expected only files, but found {path}")
+                sizes[path] = status.getLen()
+        return sizes
 
     def make(self) -> None:
         file_system, location = self._resolve()
@@ -82,17 +99,26 @@ class Folder:
 
 @dataclass(frozen=True)
 class History:
-    """Numbered JSON records, of which the highest is current. Publishing one is atomic."""
+    """JSON records numbered from 1, of which the highest is current. Publishing one is atomic."""
 
     folder: Folder
 
+    def length(self) -> int:
+        """The current number, 0 before the first. Bisection spares listing a long history."""
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / f"{number}.json").exists()
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
     def latest(self) -> tuple[int, dict | None]:
         """The current number and record, or 0 and ``None`` before the first."""
-        names = self.folder.names()
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), self.folder.read_json(names[-1])
+        number = self.length()
+        return number, self.folder.read_json(f"{number}.json") if number else None
 
     def publish(self, number: int, record: dict) -> None:
         """Add a record. Fails if another writer has taken the number."""
-        self.folder.write_json(f"{number:010d}.json", record)
+        self.folder.write_json(f"{number}.json", record)

@@ -8,8 +8,8 @@ A table has one writer at a time; a second one fails when it publishes.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.operators.joins import broadcast_within_limit
+from wearline.schema import as_struct
+from wearline.session import small_table_bytes
 from wearline.sources.folders import Folder, History
 
 # Caps the amount of data that replacing one row can cause to be rewritten.
@@ -24,6 +26,9 @@ _ROWS_PER_FILE = 2_000_000
 # Rolling statistics hardly ever repeat, so building Parquet dictionaries for them is wasted.
 _UNIQUE_VALUED_PREFIXES = ("rmean_", "rstd_")
 
+# Sizes in bytes, by path.
+_Files = dict[str, int]
+
 
 class UnknownTable(LookupError):
     """The warehouse has no table of that name."""
@@ -33,14 +38,10 @@ class UnknownTable(LookupError):
 class _Version:
     number: int
     schema: StructType
-    files: list[str]
+    files: _Files = field(default_factory=dict)
     token: str | None = None
 
 
-def _files_of(rows: DataFrame) -> list[str]:
-    return sorted(unquote(uri) for uri in rows.inputFiles())
-
-
 class Warehouse:
     """The tables under one root folder.
 
@@ -55,7 +56,7 @@ class Warehouse:
 
     def version(self, table: str) -> int:
         """How often the table has been published; 0 if it does not exist."""
-        return self._history(table).latest()[0]
+        return self._history(table).length()
 
     def exists(self, table: str) -> bool:
         return self.version(table) > 0
@@ -80,19 +81,15 @@ class Warehouse:
     def create(self, table: str, schema: StructType | str) -> None:
         """Create an empty table, unless there is one of that name."""
         if not self.exists(table):
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(table, _Version(0, declared, []), [])
+            self._publish(table, _Version(0, as_struct(schema)), {})
 
-    def adopt(self, table: str, path: str) -> None:
-        """Start a table from unpartitioned Parquet data, which is neither copied nor changed."""
-        if self.exists(table):
-            raise FileExistsError(f"Table {table} exists already.")
-        rows = self.spark.read.parquet(path)
-        self._publish(table, _Version(0, rows.schema, []), _files_of(rows))
+    def adopt(self, table: str, path: str, schema: StructType | str) -> None:
+        """Start a new table from unpartitioned Parquet, which is neither copied nor changed."""
+        self._publish(table, _Version(0, as_struct(schema)), Folder(self.spark, path).file_sizes())
 
     def overwrite(self, table: str, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Replace the table's schema and content. Returns the written rows."""
-        base = _Version(self.version(table), rows.schema, [])
+        base = _Version(self.version(table), rows.schema)
         files = self._write(table, rows)
         self._publish(table, base, files, token)
         return self._scan(base.schema, files)
@@ -101,7 +98,7 @@ class Warehouse:
         """Add rows, creating the table if need be. Returns the written rows."""
         base = self._current(table, default_schema=rows.schema)
         added = self._write(table, _conformed(rows, base.schema))
-        self._publish(table, base, base.files + added, token)
+        self._publish(table, base, base.files | added, token)
         return self._scan(base.schema, added)
 
     def upsert(
@@ -121,7 +118,7 @@ class Warehouse:
         added = self._write(table, _conformed(rows, base.schema))
         written = self._scan(base.schema, added)
         keys = (written if replacing is None else replacing).select(*key)
-        self._publish(table, base, self._files_without(table, base, keys) + added, token)
+        self._publish(table, base, self._files_without(table, base, keys) | added, token)
         return written
 
     def discard_superseded(self) -> None:
@@ -130,44 +127,38 @@ class Warehouse:
         Call it only when nothing reads an earlier version any more.
         """
         for table, files in self._own_files.items():
-            listed = self._current(table).files if self.exists(table) else []
+            listed = self._current(table).files if self.exists(table) else {}
             for path in files.difference(listed):
                 Folder(self.spark, path).remove_file()
                 files.remove(path)
 
     def unlisted_files(self, table: str) -> list[str]:
         """The table's files that its current version does not use, for a retention job."""
-        current = self._current(table)
-        data = self._folder(table) / "data"
-        if not data.exists():
-            return []
-        stored = self.spark.read.schema(current.schema).parquet(data.path, recursiveFileLookup=True)
-        return sorted(set(_files_of(stored)).difference(current.files))
+        listed, data = self._current(table).files, self._folder(table) / "data"
+        stored = (path for name in data.names() for path in (data / name).file_sizes())
+        return sorted(path for path in stored if path not in listed)
 
-    def _files_without(self, table: str, base: _Version, keys: DataFrame) -> list[str]:
+    def _files_without(self, table: str, base: _Version, keys: DataFrame) -> _Files:
         """The files of ``base``, with those that hold one of ``keys`` rewritten without them."""
-        if not base.files:
-            return []
-        leading = keys.columns[0]
-        count, least, greatest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        if count == 0:
-            return base.files
-        keys = broadcast_within_limit(keys, count)
-
-        holders = (
-            self._scan(base.schema, base.files)
-            .where(F.col(leading).between(least, greatest))
-            .select(*keys.columns, "_metadata.file_name")
-            .join(keys, keys.columns, "left_semi")
-        )
-        # At most one row per file of the table.
-        names = {unquote(name) for (name,) in holders.select("file_name").distinct().collect()}
-        stale = {path for path in base.files if path.rpartition("/")[2] in names}
+        stale = set(base.files)
+        if sum(base.files.values()) > small_table_bytes(self.spark):
+            first = keys.columns[0]
+            count, least, greatest = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+            keys = broadcast_within_limit(keys, count)
+            holders = (
+                self._scan(base.schema, base.files)
+                .where(F.col(first).between(least, greatest))
+                .select(*keys.columns, "_metadata.file_name")
+                .join(keys, keys.columns, "left_semi")
+            )
+            # At most one row per file of the table.
+            names = {unquote(name) for (name,) in holders.select("file_name").distinct().collect()}
+            stale = {path for path in base.files if path.rpartition("/")[2] in names}
         if not stale:
             return base.files
-        survivors = self._scan(base.schema, sorted(stale)).join(keys, keys.columns, "left_anti")
-        rewritten = self._write(table, survivors.select(*base.schema.names))
-        return [path for path in base.files if path not in stale] + rewritten
+        survivors = self._scan(base.schema, stale).join(keys, keys.columns, "left_anti")
+        untouched = {path: size for path, size in base.files.items() if path not in stale}
+        return untouched | self._write(table, survivors.select(*base.schema.names))
 
     def _folder(self, table: str) -> Folder:
         if not table.isidentifier():
@@ -184,30 +175,30 @@ class Warehouse:
             return _Version(number, schema, record["files"], record["token"])
         if default_schema is None:
             raise UnknownTable(table)
-        return _Version(0, default_schema, [])
+        return _Version(0, default_schema)
 
-    def _publish(
-        self, table: str, base: _Version, files: list[str], token: str | None = None
-    ) -> None:
+    def _publish(self, table: str, base: _Version, files: _Files, token: str | None = None) -> None:
         record = {"schema": base.schema.toNullable().jsonValue(), "files": files, "token": token}
         self._history(table).publish(base.number + 1, record)
 
-    def _scan(self, schema: StructType, files: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*files)
+    def _scan(self, schema: StructType, files: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*sorted(files))
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
-        target = (self._folder(table) / "data").unused_child().path
+    def _write(self, table: str, rows: DataFrame) -> _Files:
+        target = (self._folder(table) / "data").unused_child()
         plain = {
             f"parquet.enable.dictionary#{name}": "false"
             for name in rows.columns
             if name.startswith(_UNIQUE_VALUED_PREFIXES)
         }
-        rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **plain).parquet(target)
-        files = _files_of(self._scan(rows.schema, [target]))
+        rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **plain).parquet(target.path)
+        files = target.file_sizes()
         self._own_files[table].update(files)
         return files
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The table's columns in its order and types. A missing column is an error."""
-    return rows.select(*schema.names).to(schema.toNullable())
+    """The table's columns in its order and types."""
+    if missing := set(schema.names).difference(rows.columns):
+        raise ValueError(f"The rows lack the columns {sorted(missing)}")
+    return rows.to(schema.toNullable())
