@@ -47,6 +47,11 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.slow)])
+def fleet_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

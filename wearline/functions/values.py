@@ -21,9 +21,13 @@ def finite(value: str) -> Column:
     return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
 
 
+def denoised_sql(deviation: str, mean: str) -> str:
+    """SQL for the deviation, or exactly 0 where it is only rounding noise."""
+    return f"if({deviation} <= {_ROUNDING_NOISE} * abs({mean}), 0d, {deviation})"
+
+
 def denoised(deviation: str, mean: str) -> Column:
-    """The deviation, or exactly 0 where it is only rounding noise."""
-    return F.expr(f"if({deviation} <= {_ROUNDING_NOISE} * abs({mean}), 0d, {deviation})")
+    return F.expr(denoised_sql(deviation, mean))
 
 
 def steady_mean(value: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.values import denoised
+from wearline.operators.reshape import summarise_columns
 
 
 @dataclass(frozen=True)
@@ -23,15 +24,21 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        row_count, means, deviations = rows.agg(
-            F.count("*"),
-            F.array(*(F.avg(name) for name in columns)),
-            F.array(*(denoised(f"stddev_pop({name})", f"avg({name})") for name in columns)),
-        ).first()
+        """Measure stored ``rows``, which are scanned once per 14 columns."""
+
+        def moments(name: str) -> dict[str, Column]:
+            return {
+                "rows": F.expr("count(*)"),
+                "mean": F.expr(f"avg({name})"),
+                "deviation": denoised(f"stddev_pop({name})", f"avg({name})"),
+            }
+
+        measured = summarise_columns(rows, columns, "name", moments, columns_per_scan=14)
+        found = {column.name: column for column in measured.collect()}
         return cls(
-            {name: mean or 0.0 for name, mean in zip(columns, means)},
-            {name: deviation or 0.0 for name, deviation in zip(columns, deviations)},
-            row_count,
+            {name: found[name].mean or 0.0 for name in columns},
+            {name: found[name].deviation or 0.0 for name in columns},
+            found[columns[0]].rows,
         )
 
     @property

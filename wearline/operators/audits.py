@@ -9,12 +9,16 @@ from wearline.functions.times import hours_between, utc_date
 from wearline.operators.blocks import (
     BLOCK,
     BLOCK_KEY,
+    BORROWED,
+    Lookback,
+    along_block,
     earlier_blocks,
     with_block,
     with_carry,
 )
 from wearline.operators.features import stage_readings
 from wearline.schema import INFORMATIVE_SENSORS, KEY, SERIES
+from wearline.session import checkpointed
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -88,58 +92,59 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
     )
 
 
-def _frozen_pieces(readings: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFrame:
-    """Runs of one value within a block that are long enough, or touch an end of the block.
+def _frozen_rows(readings: DataFrame, sensors: Sequence[str], min_rows: int) -> DataFrame:
+    """Each value that is at least the ``min_rows``-th of its run.
 
-    A null is a run of its own, so that it separates its neighbours at a block's end too.
+    The one that is exactly that also has the run's ``first_cycle``. Rows carry one bit per sensor,
+    so only those with a frozen sensor are unpivoted.
     """
-    along = f"PARTITION BY {', '.join(BLOCK_KEY)} ORDER BY cycle"
-    so_far = f"{along} ROWS UNBOUNDED PRECEDING"
-    marked = with_block(stage_readings(readings, sensors)).selectExpr(
-        "*",
-        f"row_number() OVER ({along}) AS row_no",
-        f"lead(cycle) OVER ({along}) IS NULL AS closes_block",
-        *(f"({s} = lag({s}) OVER ({along})) IS NOT TRUE AS starts_{s}" for s in sensors),
-        *(f"({s} = lead({s}) OVER ({along})) IS NOT TRUE AS ends_{s}" for s in sensors),
+    staged = stage_readings(readings, sensors)
+    along = along_block()
+    repeats = sum(
+        F.when(F.col(sensor) == F.lag(sensor).over(along), 1 << bit).otherwise(0).cast("bigint")
+        for bit, sensor in enumerate(sensors)
     )
-    spanned = marked.selectExpr(
-        "*",
-        *(f"max(if(starts_{s}, row_no, NULL)) OVER ({so_far}) AS row_{s}" for s in sensors),
-        *(f"max(if(starts_{s}, cycle, NULL)) OVER ({so_far}) AS cycle_{s}" for s in sensors),
-    )
-    per_sensor = ", ".join(f"'{s}', {s}, ends_{s}, row_{s}, cycle_{s}" for s in sensors)
-    pieces = spanned.selectExpr(
-        *KEY,
-        "row_no",
-        "closes_block",
-        f"stack({len(sensors)}, {per_sensor}) AS (sensor, reading, ends, first_row, first_cycle)",
-    ).withColumns(
-        {"rows": F.col("row_no") - F.col("first_row") + 1, "opens_block": F.col("first_row") == 1}
+    frozen = F.bit_and("repeats").over(along.rowsBetween(2 - min_rows, 0))
+    start = F.lag("cycle", min_rows - 1).over(along)
+    return (
+        Lookback.plan(staged, min_rows)
+        .extend(staged)
+        .withColumns({"repeats": repeats, "start": start})
+        .withColumn("frozen", frozen)
+        .withColumn("was_frozen", F.lag("frozen").over(along))
+        .where((F.col("frozen") != 0) & ~F.col(BORROWED))
+        .select("*", F.posexplode(F.array(*sensors)).alias("bit", "reading"))
+        .where(F.bit_get("frozen", "bit") == 1)
+        .select(
+            *BLOCK_KEY,
+            "cycle",
+            F.lit(list(sensors))[F.col("bit")].alias("sensor"),
+            "reading",
+            F.when(F.bit_get("was_frozen", "bit") == 0, F.col("start")).alias("first_cycle"),
+        )
     )
-    is_kept = F.col("opens_block") | F.col("closes_block") | (F.col("rows") >= min_rows)
-    return pieces.where(F.col("ends") & is_kept)
 
 
 def frozen_runs(
     readings: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS, min_rows: int = 10
 ) -> DataFrame:
     """Stretches of at least ``min_rows`` rows in which a sensor repeats one finite value."""
-    # Only pieces at the ends of blocks can join up; every other piece is a group by itself.
-    interior = F.when(~F.col("opens_block") & ~F.col("closes_block"), F.col("first_cycle"))
-    group = [*SERIES, "sensor", "interior"]
-    in_order = Window.partitionBy(*group).orderBy("first_cycle")
-    continues = F.col("opens_block") & (F.col("reading") == F.lag("reading").over(in_order))
+    if min_rows < 2:
+        raise ValueError("A run needs at least two rows.")
+    frozen = checkpointed(_frozen_rows(readings, sensors, min_rows))
+
+    # A value belongs to the latest run that began in its block, or else in an earlier block.
+    in_block = [*BLOCK_KEY, "sensor"]
+    earlier = Window.partitionBy(*SERIES, "sensor").orderBy(BLOCK).rowsBetween(*_BEFORE)
+    carried = frozen.groupBy(*in_block).agg(F.max(F.max("first_cycle")).over(earlier).alias("open"))
+    latest_start = F.max("first_cycle").over(Window.partitionBy(*in_block).orderBy("cycle"))
     return (
-        _frozen_pieces(readings, sensors, min_rows)
-        .withColumn("interior", interior)
-        .withColumn("run_start", F.when(continues, None).otherwise(F.col("first_cycle")))
-        .withColumn("first_cycle", F.max("run_start").over(in_order))
-        .groupBy(*group, "first_cycle")
+        frozen.join(carried.hint("merge"), in_block)
+        .withColumn("first_cycle", F.coalesce(latest_start, "open"))
+        .groupBy(*SERIES, "sensor", "first_cycle")
         .agg(
             F.max("cycle").alias("last_cycle"),
-            F.sum("rows").alias("run_rows"),
+            (F.count("*") + min_rows - 1).alias("run_rows"),
             F.max("reading").alias("reading"),
         )
-        .where(F.col("reading").isNotNull() & (F.col("run_rows") >= min_rows))
-        .drop("interior")
     )

@@ -15,7 +15,7 @@ from wearline.operators.blocks import (
 )
 from wearline.operators.features import rolling_features, stage_readings
 from wearline.operators.labels import max_cycles, with_label
-from wearline.operators.ordered import exact_median, ranked_values
+from wearline.operators.ordered import exact_median, running_totals
 from wearline.operators.reshape import summarise_columns
 from wearline.operators.selection import first_rows, for_split, last_rows
 from wearline.schema import FRAMES, INFORMATIVE_SENSORS, KEY, SERIES, TRAIN, mean_name
@@ -34,27 +34,31 @@ def sensor_trends(readings: DataFrame, sensors: Sequence[str] = TREND_SENSORS) -
 
 
 def fleet_curve(readings: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS) -> DataFrame:
-    """Mean, deviation and exact median of each sensor, by the train readings' label."""
+    """Mean, deviation and exact median of each sensor, by the train readings' label.
+
+    The capped label gathers about half of all readings, so values are first reduced to counts.
+    """
     group = ["sensor", "true_rul"]
-    labelled = with_label(stage_readings(for_split(readings, TRAIN), sensors))
-    moments = summarise_columns(
-        labelled,
-        sensors,
-        "sensor",
-        lambda sensor: {
-            "value_count": F.count(sensor),
-            "mean_reading": steady_mean(sensor),
-            "std_reading": F.sqrt(steady_variance(sensor)),
-        },
-        by=["true_rul"],
+    counts = (
+        with_label(stage_readings(for_split(readings, TRAIN), sensors))
+        .unpivot(["true_rul"], list(sensors), "sensor", "reading")
+        .groupBy(*group, "reading")
+        .agg(F.count("reading").alias("count"))
+        .where(F.col("count") > 0)
+        .withColumn("sum", F.col("reading") * F.col("count"))
     )
-    values = labelled.unpivot(["true_rul"], list(sensors), "sensor", "reading")
-    medians = (
-        ranked_values(values, "reading", group)
+    mean = F.col("sum_total") / F.col("count_total")
+    variance = F.sum(F.col("count") * F.pow(F.col("reading") - mean, 2)) / F.sum("count")
+    return (
+        running_totals(counts, "reading", ["count", "sum"], group)
         .groupBy(*group)
-        .agg(exact_median("reading").alias("median_reading"))
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.max(mean).alias("mean_reading"),
+            F.when(F.count("*") > 1, F.sqrt(variance)).otherwise(0.0).alias("std_reading"),
+            exact_median("reading").alias("median_reading"),
+        )
     )
-    return moments.join(medians, group)
 
 
 def _slope(sensor: str) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wearline.functions.life import capped_rul, improvement_pct, mae, rmse
 from wearline.operators.labels import known_truth
 from wearline.operators.predictions import counted_predictions
-from wearline.operators.profiles import approx_quantiles
 from wearline.operators.selection import for_version
+from wearline.operators.sketches import approx_quantiles
 from wearline.schema import BASELINE_VERSION, KEY
 
 # A model must beat the baseline's mean absolute error by this many percent.
@@ -57,11 +57,12 @@ def errors_by_band(pairs: DataFrame, band_cycles: int = 25) -> DataFrame:
 
 def error_quantiles(pairs: DataFrame) -> DataFrame:
     """Each version's greatest absolute error, and approximate quantiles of it."""
-    quantiles = approx_quantiles("abs_error", ERROR_QUANTILES)
-    return pairs.groupBy("model_version").agg(
-        F.count("*").alias("pair_count"),
-        F.max("abs_error").alias("max_error"),
-        *(quantile.alias(name) for name, quantile in quantiles.items()),
+    found = approx_quantiles(pairs, ["abs_error"], "measure", ["model_version"], ERROR_QUANTILES)
+    return found.select(
+        "model_version",
+        F.col("value_count").alias("pair_count"),
+        F.col("greatest").alias("max_error"),
+        *ERROR_QUANTILES,
     )
 
 

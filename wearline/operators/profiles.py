@@ -1,6 +1,6 @@
 """Distributions of sensors and features, for choosing sensors, setting limits and seeing drift."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from wearline.operators.features import labelled_train_features, stage_readings
 from wearline.operators.ordered import running_totals
 from wearline.operators.reshape import features_by_sensor, small_table, summarise_columns
 from wearline.operators.selection import for_split
+from wearline.operators.sketches import approx_quantiles
 from wearline.schema import (
     INFORMATIVE_SENSORS,
     RUL_CAP,
@@ -22,47 +23,33 @@ from wearline.schema import (
     feature_names,
 )
 
-# Approximate quantiles are off by at most one part in this many of their group's rows.
-QUANTILE_ACCURACY = 10_000
 SENSOR_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # Sketches of 2^14 buckets count distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def approx_quantiles(value: str, quantiles: Mapping[str, float]) -> dict[str, Column]:
-    """Aggregates: one approximate quantile per name, all from the same summary."""
-    found = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
-    return {name: found[index] for index, name in enumerate(quantiles)}
-
-
-def _extent(sensor: str) -> dict[str, Column]:
-    return {
-        "value_count": F.count(sensor),
-        "min_reading": F.min(sensor),
-        "max_reading": F.max(sensor),
-    }
-
-
 def sensor_variances(readings: DataFrame, threshold: float = 0.0001) -> DataFrame:
     """Each sensor's variance on the train split; above ``threshold`` it is informative."""
     return summarise_columns(
         stage_readings(for_split(readings, TRAIN), SENSORS),
         SENSORS,
         "sensor",
-        lambda sensor: _extent(sensor) | {"variance": steady_variance(sensor)},
+        lambda sensor: {
+            "value_count": F.count(sensor),
+            "min_reading": F.min(sensor),
+            "max_reading": F.max(sensor),
+            "variance": steady_variance(sensor),
+        },
+        columns_per_scan=7,
     ).withColumn("informative", (F.col("variance") > threshold).eqNullSafe(True))
 
 
 def sensor_quantiles(readings: DataFrame) -> DataFrame:
     """Per split and sensor: the exact count and extremes, and approximate quantiles."""
-    return summarise_columns(
-        stage_readings(readings, SENSORS),
-        SENSORS,
-        "sensor",
-        lambda sensor: _extent(sensor) | approx_quantiles(sensor, SENSOR_QUANTILES),
-        by=["dataset_split"],
-    ).where(F.col("value_count") > 0)
+    staged = stage_readings(readings, SENSORS)
+    found = approx_quantiles(staged, SENSORS, "sensor", ["dataset_split"], SENSOR_QUANTILES)
+    return found.withColumnsRenamed({"least": "min_reading", "greatest": "max_reading"})
 
 
 def active_engines(readings: DataFrame, week_days: int = 7) -> DataFrame:

@@ -1,6 +1,8 @@
 """Turning wide rows into long ones, and building small tables of results."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +29,12 @@ def summarise_columns(
     label: str,
     aggregates: Callable[[str], Mapping[str, Column]],
     by: Sequence[str] = (),
+    columns_per_scan: int | None = None,
 ) -> DataFrame:
     """One row per group and column, named in ``label``, holding that column's ``aggregates``.
 
-    All columns are aggregated in one pass, and only the results are unpivoted.
+    Only the results are unpivoted. Spark does not compile very wide aggregations, so for a stored
+    columnar table it is several times faster to take a few ``columns_per_scan``.
     """
     summaries = [
         F.struct(
@@ -39,8 +43,11 @@ def summarise_columns(
         )
         for column in columns
     ]
-    summarised = rows.groupBy(*by).agg(F.array(*summaries).alias("_summaries"))
-    return summarised.select(*by, F.inline("_summaries"))
+    scans = [
+        rows.groupBy(*by).agg(F.array(*few).alias("_summaries"))
+        for few in batched(summaries, columns_per_scan or len(summaries))
+    ]
+    return reduce(DataFrame.union, scans).select(*by, F.inline("_summaries"))
 
 
 def small_table(

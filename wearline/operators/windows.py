@@ -4,17 +4,77 @@ Frames count rows, not cycles. A null takes a place in a frame but is skipped, a
 population deviations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import chain, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.values import denoised, steady_mean
+from wearline.functions.values import denoised, denoised_sql, steady_mean
 from wearline.operators.blocks import across_blocks, block_so_far, earlier_blocks, with_carry
 from wearline.schema import WHOLE_HISTORY, delta_name, deviation_name, mean_name
 
-# Beyond this many parts, planning a pooled frame costs more than pooling saves.
-_MOST_PARTS = 16
+# Frames are pooled from stretches whose lengths are powers of this number.
+_RADIX = 5
+
+
+class _Moments(NamedTuple):
+    """SQL for a stretch's number of values, their mean, and their squared distances from it.
+
+    None is ever null: a stretch without values has three zeros.
+    """
+
+    count: str
+    mean: str
+    squares: str
+
+    @classmethod
+    def of_value(cls, value: str) -> "_Moments":
+        return cls(f"double({value} IS NOT NULL)", f"coalesce({value}, 0d)", "0d")
+
+    @classmethod
+    def columns(cls, stem: str) -> "_Moments":
+        return cls(*(f"_{moment}_{stem}" for moment in cls._fields))
+
+
+def _stretches(frame: int) -> Iterator[tuple[int, int]]:
+    """Cover a frame with shorter stretches: each one's length, and how far back it ends."""
+    length, covered = 1, 0
+    while length * _RADIX < frame:
+        length *= _RADIX
+    while covered < frame:
+        while covered + length > frame:
+            length //= _RADIX
+        yield length, covered
+        covered += length
+
+
+def _pooling(sensor: str, frame: int, over: str) -> list[list[str]]:
+    """Three successive select lists that give a frame's moments from those of its stretches."""
+    fetches, parts = [], []
+    for length, back in _stretches(frame):
+        stem = f"{sensor}_{frame}_back_{back}"
+        here = _Moments.of_value(sensor) if length == 1 else _Moments.columns(f"{sensor}_{length}")
+        if back == 0:
+            parts.append(here)
+        elif length == 1:
+            fetches.append(f"lag({sensor}, {back}) {over} AS _{stem}")
+            parts.append(_Moments.of_value(f"_{stem}"))
+        else:
+            parts.append(_Moments.columns(stem))
+            fetches += [f"lag({a}, {back}, 0d) {over} AS {b}" for a, b in zip(here, parts[-1])]
+
+    pooled = _Moments.columns(f"{sensor}_{frame}")
+    count = " + ".join(part.count for part in parts)
+    total = " + ".join(f"{part.count} * {part.mean}" for part in parts)
+    squares = " + ".join(f"{q} + {n} * pow({mean} - {pooled.mean}, 2)" for n, mean, q in parts)
+    return [
+        fetches,
+        [f"{count} AS {pooled.count}", f"({total}) / greatest({count}, 1d) AS {pooled.mean}"],
+        [f"{squares} AS {pooled.squares}"],
+    ]
 
 
 def with_trailing_features(
@@ -26,66 +86,34 @@ def with_trailing_features(
 ) -> DataFrame:
     """Add rolling means, rolling deviations and deltas along each partition's cycles.
 
-    Spark aggregates a sliding frame anew for every row. So only the shortest frame is aggregated
-    when the others are multiples of it, and those are pooled from its earlier results.
-    """
-    ordering = f"PARTITION BY {', '.join(partition)} ORDER BY cycle"
-    deltas = [f"{s} - lag({s}, {lag}) OVER ({ordering}) AS {delta_name(s, lag)}" for s in sensors]
-    rows = rows.selectExpr("*", *deltas)
-
-    remaining = sorted(set(frames))
-    while remaining:
-        unit = remaining[0]
-        pooled = [f for f in remaining if f % unit == 0 and f // unit <= _MOST_PARTS]
-        rows = _with_pooled_frames(rows, ordering, sensors, pooled)
-        remaining = [frame for frame in remaining if frame not in pooled]
-    return rows
-
-
-def _with_pooled_frames(
-    rows: DataFrame, ordering: str, sensors: Sequence[str], frames: Sequence[int]
-) -> DataFrame:
-    """Add the statistics of ``frames``, which ascend and are multiples of the first.
-
-    Part 0 is the shortest frame at this row, and part ``i`` the same frame ``i`` lengths back.
+    Spark aggregates a sliding frame anew for every row, while ``lag`` is almost free. So a 5-row
+    frame is pooled from five lagged values, a 20-row frame from four lagged 5-row frames, and so
+    on. That is as precise as ``stddev_pop``, and several times faster on the feature table.
     """
-    unit, *longer = frames
-    over_unit = f"OVER ({ordering} ROWS {unit - 1} PRECEDING)"
-    moments = {"_count": "count", "_mean": "avg", "_variance": "var_pop"}
-    parts = range(frames[-1] // unit)
-
-    own_parts = [
-        f"struct({', '.join(f'{aggregate}({s}) {over_unit} AS {s}' for s in sensors)}) AS {moment}0"
-        for moment, aggregate in moments.items()
-    ]
-    earlier_parts = [
-        f"lag({moment}0, {part * unit}) OVER ({ordering}) AS {moment}{part}"
-        for moment in moments
-        for part in parts[1:]
-    ]
-
-    def weighted_mean(sensor: str, frame: int, term: str) -> str:
-        used = parts[: frame // unit]
-        weights = [f"coalesce(_count{part}.{sensor}, 0)" for part in used]
-        terms = [f"coalesce(_count{part}.{sensor} * ({term.format(i=part)}), 0)" for part in used]
-        return f"try_divide({' + '.join(terms)}, {' + '.join(weights)})"
-
-    means = [f"_mean0.{s} AS {mean_name(s, unit)}" for s in sensors]
-    deviations = [f"sqrt(_variance0.{s}) AS {deviation_name(s, unit)}" for s in sensors]
-    cleaned = {}
-    for frame in longer:
-        for s in sensors:
-            mean, deviation = mean_name(s, frame), deviation_name(s, frame)
-            shift = f"(_mean{{i}}.{s} - {mean})"
-            variance = weighted_mean(s, frame, f"_variance{{i}}.{s} + {shift} * {shift}")
-            means.append(f"{weighted_mean(s, frame, f'_mean{{i}}.{s}')} AS {mean}")
-            deviations.append(f"sqrt({variance}) AS {deviation}")
-            cleaned[deviation] = denoised(deviation, mean)
-
-    for added in (own_parts, earlier_parts, means, deviations):
-        rows = rows.selectExpr("*", *added)
-    helpers = [f"{moment}{part}" for moment in moments for part in parts]
-    return rows.drop(*helpers).withColumns(cleaned)
+    over = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY cycle)"
+    lengths, power = set(frames), _RADIX
+    while power < max(frames, default=0):
+        lengths.add(power)
+        power *= _RADIX
+
+    selects = [
+        list(chain(*same_step))
+        for length in sorted(lengths)
+        for same_step in zip(*(_pooling(sensor, length, over) for sensor in sensors))
+    ] or [[]]
+    deltas = {delta_name(s, lag): f"{s} - lag({s}, {lag}) {over}" for s in sensors}
+    selects[0] += [f"{delta} AS {name}" for name, delta in deltas.items()]
+    pooled = reduce(lambda so_far, added: so_far.selectExpr("*", *added), selects, rows)
+
+    statistics = []
+    for frame, sensor in product(frames, sensors):
+        count, mean, squares = _Moments.columns(f"{sensor}_{frame}")
+        deviation = denoised_sql(f"sqrt(try_divide({squares}, {count}))", mean)
+        statistics += [
+            f"if({count} > 0, {mean}, NULL) AS {mean_name(sensor, frame)}",
+            f"{deviation} AS {deviation_name(sensor, frame)}",
+        ]
+    return pooled.selectExpr(*rows.columns, *statistics, *deltas)
 
 
 def with_whole_history_features(blocked: DataFrame, sensors: Sequence[str]) -> DataFrame:

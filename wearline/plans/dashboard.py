@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wearline.operators.degradation import sensor_trends
 from wearline.operators.evaluation import predicted_against_true
 from wearline.operators.runs import mae_history, run_health, transform_runtimes
+from wearline.plans.tables import stored_offsets
 from wearline.schema import OFFSETS, PREDICTIONS, RAW, RUN_LOG
 from wearline.session import run_together
 from wearline.sources.warehouse import Warehouse
@@ -39,7 +40,11 @@ PANELS = (
 
 
 def _refresh_panel(warehouse: Warehouse, panel: Panel) -> DataFrame:
-    written = warehouse.overwrite(panel.name, panel.compute(*map(warehouse.read, panel.inputs)))
+    inputs = (
+        stored_offsets(warehouse) if table == OFFSETS else warehouse.read(table)
+        for table in panel.inputs
+    )
+    written = warehouse.overwrite(panel.name, panel.compute(*inputs))
     return written.agg(
         F.lit(panel.name).alias("panel"),
         F.count("*").alias("row_count"),

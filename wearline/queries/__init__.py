@@ -6,3 +6,22 @@ read: a job that writes does so in a fresh warehouse under ``spark.checkpoint.di
 Beside each module, ``<module>_sql`` states the exact results in plain DuckDB SQL, which the
 tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    modules = [importlib.import_module(name) for name in names if not name.endswith("_sql")]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -23,8 +23,9 @@ from wearline.sources.folders import Folder, History
 
 # Caps the amount of data that replacing one row can cause to be rewritten.
 _ROWS_PER_FILE = 2_000_000
-# Rolling statistics hardly ever repeat, so building Parquet dictionaries for them is wasted.
-_UNIQUE_VALUED_PREFIXES = ("rmean_", "rstd_")
+# Rolling statistics hardly repeat and are not searched, so they go without these Parquet aids.
+_ROLLING_PREFIXES = ("rmean_", "rstd_")
+_COLUMN_AIDS = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
 
 # Sizes in bytes, by path.
 _Files = dict[str, int]
@@ -186,11 +187,8 @@ class Warehouse:
 
     def _write(self, table: str, rows: DataFrame) -> _Files:
         target = (self._folder(table) / "data").unused_child()
-        plain = {
-            f"parquet.enable.dictionary#{name}": "false"
-            for name in rows.columns
-            if name.startswith(_UNIQUE_VALUED_PREFIXES)
-        }
+        rolling = [name for name in rows.columns if name.startswith(_ROLLING_PREFIXES)]
+        plain = {f"{aid}#{name}": "false" for aid in _COLUMN_AIDS for name in rolling}
         rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **plain).parquet(target.path)
         files = target.file_sizes()
         self._own_files[table].update(files)

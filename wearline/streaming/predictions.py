@@ -10,7 +10,8 @@ from wearline.operators.joins import broadcast_if_small, join_lookup
 from wearline.operators.labels import known_truth
 from wearline.operators.predictions import SCORING_ORDER, low_life_alerts
 from wearline.operators.selection import for_split, for_version, latest_per_key
-from wearline.schema import KEY, OFFSETS, RAW, SERIES, TEST, TREES_VERSION
+from wearline.plans.tables import stored_offsets
+from wearline.schema import KEY, RAW, SERIES, TEST, TREES_VERSION
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.running import drain
 
@@ -44,7 +45,7 @@ def track_prediction_error(warehouse: Warehouse, predictions: DataFrame) -> None
         "model_version string, score_day date, prediction_count bigint, pair_count bigint, "
         "absolute_error double, squared_error double, mae double, rmse double",
     )
-    truth = known_truth(warehouse.read(RAW.name), warehouse.read(OFFSETS))
+    truth = known_truth(warehouse.read(RAW.name), stored_offsets(warehouse))
     means = {
         "mae": F.try_divide("absolute_error", "pair_count"),
         "rmse": F.sqrt(F.try_divide("squared_error", "pair_count")),
