@@ -1,6 +1,6 @@
 """The results of the baseline queries in :mod:`wearline.queries.modelling`, in DuckDB SQL."""
 
-from wearline.queries.common_sql import KEY, TEST_READINGS, TRAIN_LABELS
+from wearline.queries.common_sql import KEY, TEST_READINGS, TRAIN_LABELS, TRUTH
 
 BASELINE_TABLE = f"""
 SELECT cycle, count(*) AS engines, avg(true_rul) AS pred_rul,
@@ -14,6 +14,14 @@ SELECT {KEY}, 'baseline_mean' AS model_version,
 FROM {TEST_READINGS} LEFT JOIN ({BASELINE_TABLE}) AS fitted USING (cycle)
 """
 
+# The part of the training job's comparison that does not depend on the trees.
+BASELINE_ERRORS = f"""
+SELECT (SELECT count(*) FROM {TRAIN_LABELS}) AS train_rows, count(true_rul) AS test_rows,
+    avg(abs(pred_rul - true_rul)) AS baseline_mae,
+    sqrt(avg(pow(pred_rul - true_rul, 2))) AS baseline_rmse
+FROM ({BASELINE_SCORES}) JOIN {TRUTH} USING (engine_id, cycle)
+"""
+
 PREDICTIONS_AFTER_BASELINE = f"""
 WITH scores AS (SELECT * FROM ({BASELINE_SCORES}) WHERE pred_rul IS NOT NULL)
 SELECT {KEY}, model_version, pred_rul, id AS kept_id
