@@ -3,8 +3,8 @@ import os
 import pytest
 
 from tests.awkward_fleet import awkward_tables
-from tests.support import session_settings, write_tables
-from wearline.session import BLOCK_CYCLES, BROADCAST_ROWS, SMALL_TABLE_BYTES, build_session
+from tests.support import CLUSTER_SIZED, session_settings, write_tables
+from wearline.session import build_session
 from wearline.sources.warehouse import Warehouse
 
 
@@ -59,15 +59,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def cluster_sized(spark):
-    """Make a few rows take the paths of a huge table, in a session far from UTC."""
-    settings = {
-        BLOCK_CYCLES: "8",
-        BROADCAST_ROWS: "0",
-        SMALL_TABLE_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_SIZED):
         yield

@@ -14,11 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wearline.schema import CHANNELS, RAW, as_struct
+from wearline.session import BLOCK_CYCLES, BROADCAST_ROWS, SMALL_TABLE_BYTES
 from wearline.sources.dataset import SCHEMAS
 
 NAN = float("nan")
 INF = float("inf")
 
+# Settings that make a few rows take the paths of a huge table, in a session far from UTC.
+CLUSTER_SIZED = {
+    BLOCK_CYCLES: "8",
+    BROADCAST_ROWS: "0",
+    SMALL_TABLE_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def moment(**since_start) -> datetime:
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(**since_start)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wearline.models.scaling import Scaling
 from wearline.schema import FEATURE_COLUMNS
-from wearline.session import shared_folder
+from wearline.session import checkpointed
 
 _MODEL_CLASSES = {
     model_class.__name__: model_class
@@ -28,7 +28,7 @@ _MODEL_CLASSES = {
 }
 
 # A fit runs hundreds of short jobs; with fewer rows than this, a task is mostly overhead.
-_LEAST_ROWS_PER_TASK = 10_000
+_LEAST_ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -71,11 +71,15 @@ class FeatureModel:
 
 
 def examples(rows: DataFrame, scaling: Scaling, *others: Column) -> DataFrame:
-    """The rows as MLlib input, in no more partitions than their number warrants."""
+    """The rows as MLlib input, in no more partitions than their number warrants.
+
+    The checkpoint keeps the features' lineage out of a fit's many jobs, and lets a lost executor's
+    share be read back instead of recomputed.
+    """
     if scaling.row_count == 0:
         raise ValueError("There are no train readings to fit a model to.")
     vectors = rows.select(scaling.vector().alias("features"), *others)
-    return vectors.coalesce(max(1, scaling.row_count // _LEAST_ROWS_PER_TASK))
+    return checkpointed(vectors.coalesce(max(1, scaling.row_count // _LEAST_ROWS_PER_TASK)))
 
 
 def _fit(estimator: Estimator, rows: DataFrame, scaling: Scaling, label: Column) -> FeatureModel:
@@ -86,7 +90,7 @@ def _fit(estimator: Estimator, rows: DataFrame, scaling: Scaling, label: Column)
 def fit_trees(
     labelled: DataFrame, settings: TreeSettings = TreeSettings(), scaling: Scaling | None = None
 ) -> FeatureModel:
-    """Fit gradient-boosted regression trees."""
+    """Fit gradient-boosted regression trees. MLlib checkpoints the residuals every ten trees."""
     estimator = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -94,8 +98,6 @@ def fit_trees(
         featureSubsetStrategy=settings.features_per_split,
         seed=settings.seed,
     )
-    # MLlib checkpoints the residuals every ten trees, provided that there is a folder for it.
-    shared_folder(labelled.sparkSession)
     scaling = scaling or Scaling.fit(labelled, FEATURE_COLUMNS)
     return _fit(estimator, labelled, scaling, F.col("true_rul"))
 

@@ -25,12 +25,12 @@ BLOCK_KEY = [*SERIES, BLOCK]
 BORROWED = "_borrowed"
 
 
-def _block_number(rows: DataFrame) -> Column:
+def block_number(rows: DataFrame) -> Column:
     return F.expr(f"cycle div {block_cycles(rows.sparkSession)}")
 
 
 def with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(BLOCK, _block_number(rows))
+    return rows.withColumn(BLOCK, block_number(rows))
 
 
 def along_block() -> WindowSpec:
@@ -55,7 +55,7 @@ def earlier_blocks() -> WindowSpec:
 
 def join_series(rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows to one row per series without gathering a long series in one task."""
-    return join_lookup(rows, per_series, SERIES, _block_number(rows), how)
+    return join_lookup(rows, per_series, SERIES, block_number(rows), how)
 
 
 def with_carry(

@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.life import capped_rul, improvement_pct, mae, rmse
+from wearline.operators.blocks import block_number
+from wearline.operators.joins import join_lookup
 from wearline.operators.labels import known_truth
 from wearline.operators.predictions import counted_predictions
 from wearline.operators.selection import for_version
 from wearline.operators.sketches import approx_quantiles
 from wearline.schema import BASELINE_VERSION, KEY
+from wearline.session import checkpointed
 
 # A model must beat the baseline's mean absolute error by this many percent.
 TARGET_IMPROVEMENT_PCT = 20
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The errors, in cycles, over which the asymmetric score's penalty grows by a factor of e.
+_EARLY_CYCLES = 13
+_LATE_CYCLES = 10
+
 
 def prediction_pairs(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     """The pairs, each with its ``error``, prediction minus truth, and ``abs_error``."""
@@ -66,6 +73,30 @@ def error_quantiles(pairs: DataFrame) -> DataFrame:
     )
 
 
+def prognostic_horizons(pairs: DataFrame, tolerance: float = 15.0) -> DataFrame:
+    """Per version and engine, from where on every prediction stays within ``tolerance`` cycles.
+
+    ``horizon_rul`` is the true life left at that ``settled_cycle``: the warning that a planner
+    could rely on. Both are null if even the last prediction is off by more.
+    """
+    group = ["model_version", "engine_id"]
+    pairs = checkpointed(pairs.select(*group, "cycle", "true_rul", "abs_error"))
+    miss = F.when(F.col("abs_error") > tolerance, F.col("cycle"))
+    last_misses = pairs.groupBy(*group).agg(F.max(miss).alias("last_miss"))
+    is_settled = F.col("last_miss").isNull() | (F.col("cycle") > F.col("last_miss"))
+    settled = F.when(is_settled, F.col("cycle"))
+    return (
+        join_lookup(pairs, last_misses, group, spread_by=block_number(pairs))
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.count(settled).alias("settled_pairs"),
+            F.min(settled).alias("settled_cycle"),
+            F.min_by("true_rul", settled).alias("horizon_rul"),
+        )
+    )
+
+
 def against_baseline(
     predictions: DataFrame, truth: DataFrame, baseline: str = BASELINE_VERSION
 ) -> DataFrame:
@@ -109,3 +140,25 @@ def last_cycle_errors(predictions: DataFrame, ends: DataFrame) -> DataFrame:
             F.count_if(uncapped > 0).alias("overestimates"),
         )
     )
+
+
+def lateness_scores(predictions: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each version's asymmetric score (Saxena et al., 2008) at the engines' last observed cycles.
+
+    Promising too much life risks a failure in service, and promising too little only wastes life.
+    So the penalty grows exponentially with the error, and faster for a late prediction.
+    """
+    error = F.col("pred_rul") - capped_rul(F.col("rul_offset"))
+    is_late = error > 0
+    penalty = F.expm1(F.when(is_late, error / _LATE_CYCLES).otherwise(-error / _EARLY_CYCLES))
+    return (
+        _last_cycle_predictions(predictions, ends)
+        .groupBy("model_version")
+        .agg(
+            F.count("*").alias("engines"),
+            F.count_if(is_late).alias("late_engines"),
+            F.sum(penalty).alias("score"),
+            F.sum(F.when(is_late, penalty).otherwise(0.0)).alias("late_score"),
+            F.avg(penalty).alias("score_per_engine"),
+        )
+    )

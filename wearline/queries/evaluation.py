@@ -50,6 +50,16 @@ def last_cycle_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.last_cycle_errors(_predictions(spark, data_dir), _ends(spark, data_dir))
 
 
+def asymmetric_score_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version's last-cycle penalty, which weighs late predictions more than early."""
+    return evaluation.lateness_scores(_predictions(spark, data_dir), _ends(spark, data_dir))
+
+
+def prognostic_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before failure each version's predictions for an engine become reliable."""
+    return evaluation.prognostic_horizons(_pairs(spark, data_dir))
+
+
 def prediction_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version, the test readings that are unscored or stale, and orphaned scores."""
     return coverage(_predictions(spark, data_dir), read_readings(spark, data_dir))

@@ -38,6 +38,31 @@ FROM {COUNTED_PREDICTIONS} JOIN {TRUTH} USING (engine_id, cycle)
 WHERE cycle = max_cycle AND rul_offset IS NOT NULL GROUP BY model_version
 """
 
+ASYMMETRIC_SCORES = f"""
+WITH penalties AS (
+    SELECT model_version, pred_rul > true_rul AS is_late,
+        exp(abs(pred_rul - true_rul) / CASE WHEN is_late THEN 10 ELSE 13 END) - 1 AS penalty
+    FROM {COUNTED_PREDICTIONS} JOIN {TRUTH} USING (engine_id, cycle)
+    WHERE cycle = max_cycle AND rul_offset IS NOT NULL
+)
+SELECT model_version, count(*) AS engines, count(*) FILTER (is_late) AS late_engines,
+    sum(penalty) AS score, coalesce(sum(penalty) FILTER (is_late), 0) AS late_score,
+    avg(penalty) AS score_per_engine
+FROM penalties GROUP BY model_version
+"""
+
+PROGNOSTIC_HORIZONS = f"""
+WITH judged AS (
+    SELECT *, max(abs(miss)) OVER (PARTITION BY model_version, engine_id ORDER BY cycle DESC) <= 15
+        AS is_settled
+    FROM {PAIRS}
+)
+SELECT model_version, engine_id, count(*) AS pair_count,
+    count(*) FILTER (is_settled) AS settled_pairs, min(cycle) FILTER (is_settled) AS settled_cycle,
+    max(true_rul) FILTER (is_settled) AS horizon_rul
+FROM judged GROUP BY model_version, engine_id
+"""
+
 PREDICTION_COVERAGE = f"""
 WITH readings AS {TEST_READINGS}, matched AS (
     SELECT model_version, engine_id, prediction_ts, ingested_at,

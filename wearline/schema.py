@@ -142,7 +142,7 @@ PREDICTIONS = Table(
         + _fields(TimestampType(), "prediction_ts")
     ),
     required=[*PREDICTION_KEY, "pred_rul"],
-    max_lengths={"model_version": 50},
+    max_lengths={"dataset_split": 10, "model_version": 50},
 )
 
 RUN_LOG = Table(
@@ -156,6 +156,7 @@ RUN_LOG = Table(
         + _fields(StringType(), "status", "notes")
         + _fields(TimestampType(), "created_at")
     ),
+    max_lengths={"dag_run_id": 100},
 )
 
 TABLES = (RAW, FEATURES, LABELS, PREDICTIONS, RUN_LOG)

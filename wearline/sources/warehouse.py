@@ -22,7 +22,7 @@ from wearline.session import small_table_bytes
 from wearline.sources.folders import Folder, History
 
 # Caps the amount of data that replacing one row can cause to be rewritten.
-_ROWS_PER_FILE = 2_000_000
+_VALUES_PER_FILE = 64_000_000
 # Rolling statistics hardly repeat and are not searched, so they go without these Parquet aids.
 _ROLLING_PREFIXES = ("rmean_", "rstd_")
 _COLUMN_AIDS = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
@@ -189,7 +189,8 @@ class Warehouse:
         target = (self._folder(table) / "data").unused_child()
         rolling = [name for name in rows.columns if name.startswith(_ROLLING_PREFIXES)]
         plain = {f"{aid}#{name}": "false" for aid in _COLUMN_AIDS for name in rolling}
-        rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **plain).parquet(target.path)
+        rows_per_file = _VALUES_PER_FILE // len(rows.columns)
+        rows.write.options(maxRecordsPerFile=rows_per_file, **plain).parquet(target.path)
         files = target.file_sizes()
         self._own_files[table].update(files)
         return files
