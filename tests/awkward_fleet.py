@@ -7,7 +7,15 @@ import itertools
 import random
 
 from tests.support import INF, NAN, moment, reading, telemetry_line, zipped
-from wearline.schema import CHANNELS, INFORMATIVE_SENSORS, LIMITS, OFFSETS, PREDICTIONS, RAW, RUN_LOG
+from wearline.schema import (
+    CHANNELS,
+    INFORMATIVE_SENSORS,
+    LIMITS,
+    OFFSETS,
+    PREDICTIONS,
+    RAW,
+    RUN_LOG,
+)
 from wearline.sources.dataset import (
     ARCHIVES,
     OFFSET_FILES,
@@ -113,6 +121,7 @@ def _staged(rng: random.Random, stored: dict[tuple, dict]) -> list[dict]:
 
 def awkward_lines() -> list[str]:
     """Five good lines, then blank and malformed ones."""
+    bad_numbers = ["ERR", "1,5", ".5", "5.", "1e999", "9" * 400, "nan", "Infinity", "1d", "1\f"]
     return [
         telemetry_line(1, 1, s2="NaN", s3="-1.5e+3", s4="+7", s7="1e-999", s8="2.5E300"),
         telemetry_line("009", "0002").replace(" ", "\t") + "\r",
@@ -124,15 +133,12 @@ def awkward_lines() -> list[str]:
         "engine_id cycle " + " ".join(CHANNELS),
         telemetry_line(9, 4)[:40],
         telemetry_line(9, 5) + telemetry_line(9, 6),
-        telemetry_line(9, 7).replace(" ", " ", 1),
+        telemetry_line(9, 7).replace(" ", "\N{NO-BREAK SPACE}", 1),
         telemetry_line(-9, 8),
         telemetry_line(9, "1" * 19),
         telemetry_line("٩", 9),
         telemetry_line(9, "10.0", s1="ERR"),
-        *(
-            telemetry_line(9, 11, s21=bad)
-            for bad in ("ERR", "1,5", ".5", "5.", "1e999", "9" * 400, "nan", "Infinity", "1d", "1\f")
-        ),
+        *(telemetry_line(9, 11, s21=bad) for bad in bad_numbers),
         "7 " * 30_000,
     ]
 

@@ -68,6 +68,14 @@ def test_equal_values_have_a_deviation_of_exactly_zero(spark):
     assert set(tuples(features, "rstd_s2_5", "rstd_s2_20", "rstd_s2_all")) == {(0.0, 0.0, 0.0)}
 
 
+@pytest.mark.usefixtures("cluster_sized")
+def test_not_even_a_huge_later_value_affects_a_row(spark):
+    rows = [reading(1, cycle, s2=1e30 if cycle == 6 else 640 + cycle / 7) for cycle in range(20)]
+    readings, frames = readings_of(spark, rows), [5, 20, "all"]
+    without = rolling_features(readings.where("cycle < 6"), ["s2"], frames)
+    assert_same_rows(rolling_features(readings, ["s2"], frames).where("cycle < 6"), without, 0)
+
+
 @pytest.mark.parametrize(("frames", "lag"), [([0], 1), (["most"], 1), ([5], 0)])
 def test_senseless_parameters_are_refused(spark, frames, lag):
     with pytest.raises(ValueError):

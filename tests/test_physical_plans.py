@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import session_settings
 from wearline.operators.degradation import sensor_trends
-from wearline.operators.features import rolling_features
+from wearline.operators.features import features_with_labels, rolling_features
 from wearline.operators.labels import build_labels
 from wearline.operators.selection import engine_history, last_rows
 from wearline.session import BROADCAST_ROWS
@@ -37,6 +37,12 @@ def test_features_take_one_shuffle_by_block_and_no_python(readings, plan_of):
     assert not re.search("Python|Arrow|Pandas|SinglePartition|NestedLoop|Cartesian", plan)
 
 
+def test_labelling_features_does_not_shuffle_them(readings, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(features_with_labels(readings)))
+    assert sum("s2#" in columns for columns in shuffled) == 1
+    assert not any("rmean_" in columns for columns in shuffled)
+
+
 def test_a_trend_reads_three_sensors_and_computes_no_deviations(readings, plan_of):
     plan = plan_of(sensor_trends(readings))
     assert set(re.findall(r"\b(s\d+):double", plan)) == {"s2", "s4", "s11"}

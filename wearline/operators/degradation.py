@@ -14,7 +14,7 @@ from wearline.operators.blocks import (
     with_carry,
 )
 from wearline.operators.features import rolling_features, stage_readings
-from wearline.operators.labels import max_cycles, with_label
+from wearline.operators.labels import max_cycles, with_labels
 from wearline.operators.ordered import exact_median, running_totals
 from wearline.operators.reshape import summarise_columns
 from wearline.operators.selection import first_rows, for_split, last_rows
@@ -40,7 +40,7 @@ def fleet_curve(readings: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSOR
     """
     group = ["sensor", "true_rul"]
     counts = (
-        with_label(stage_readings(for_split(readings, TRAIN), sensors))
+        with_labels(stage_readings(for_split(readings, TRAIN), sensors))
         .unpivot(["true_rul"], list(sensors), "sensor", "reading")
         .groupBy(*group, "reading")
         .agg(F.count("reading").alias("count"))

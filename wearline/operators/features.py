@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.values import finite
 from wearline.operators.blocks import BLOCK, BLOCK_KEY, BORROWED, Lookback, along_block
 from wearline.operators.joins import broadcast_if_small
-from wearline.operators.labels import with_label
+from wearline.operators.labels import LABEL_COLUMNS, with_labels_by_block
 from wearline.operators.selection import for_split
 from wearline.operators.windows import with_trailing_features, with_whole_history_features
 from wearline.schema import (
@@ -32,16 +32,9 @@ def stage_readings(readings: DataFrame, sensors: Sequence[str] = INFORMATIVE_SEN
     return readings.select(*KEY, *(finite(sensor).alias(sensor) for sensor in sensors))
 
 
-def rolling_features(
-    readings: DataFrame,
-    sensors: Sequence[str] = INFORMATIVE_SENSORS,
-    frames: Sequence[Frame] = FRAMES,
-    lag: int = 1,
+def _features_by_block(
+    readings: DataFrame, sensors: Sequence[str], frames: Sequence[Frame], lag: int
 ) -> DataFrame:
-    """The features of every reading; the defaults give the feature table's 84.
-
-    A frame is a number of rows or ``"all"``. A row depends only on earlier rows of its series.
-    """
     trailing = [frame for frame in frames if frame != WHOLE_HISTORY]
     if lag < 1 or not all(isinstance(frame, int) and frame >= 1 for frame in trailing):
         raise ValueError(f"Frames must be positive or 'all', and lag positive: {frames}, {lag}")
@@ -51,11 +44,29 @@ def rolling_features(
     blocked = Lookback.plan(staged, depth).extend(staged)
     features = with_trailing_features(blocked, BLOCK_KEY, sensors, trailing, lag)
     features = features.where(~F.col(BORROWED))
-    if WHOLE_HISTORY in frames:
-        features = with_whole_history_features(features, sensors)
+    return with_whole_history_features(features, sensors) if WHOLE_HISTORY in frames else features
+
+
+def rolling_features(
+    readings: DataFrame,
+    sensors: Sequence[str] = INFORMATIVE_SENSORS,
+    frames: Sequence[Frame] = FRAMES,
+    lag: int = 1,
+) -> DataFrame:
+    """The features of every reading; the defaults give the feature table's 84.
+
+    A frame is a number of rows or ``"all"``. A row depends only on earlier rows of its series.
+    """
+    features = _features_by_block(readings, sensors, frames, lag)
     return features.select(*KEY, *feature_names(sensors, frames, lag))
 
 
+def features_with_labels(readings: DataFrame) -> DataFrame:
+    """The columns of the feature and label tables together, in one shuffle of the readings."""
+    features = _features_by_block(readings, INFORMATIVE_SENSORS, FRAMES, lag=1)
+    return with_labels_by_block(features, readings).select(*KEY, *FEATURE_COLUMNS, *LABEL_COLUMNS)
+
+
 def reached_features(readings: DataFrame, changed: DataFrame) -> DataFrame:
     """The feature rows that the ``changed`` keys reach: their own, and the next ``REACH``.
 
@@ -69,7 +80,7 @@ def reached_features(readings: DataFrame, changed: DataFrame) -> DataFrame:
     )
     touched = broadcast_if_small(marks.select(*BLOCK_KEY).distinct())
 
-    def changes_within(first: int, last: int):
+    def changes_within(first: int, last: int) -> Column:
         return F.count("_changed").over(along_block().rowsBetween(first, last)) > 0
 
     # A row that is not near a change is in no reached row's frame, so it can go.
@@ -85,20 +96,16 @@ def reached_features(readings: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def labelled_train_features(readings: DataFrame) -> DataFrame:
-    """The keys, 84 features and ``true_rul`` of every train reading."""
-    train = for_split(readings, TRAIN)
-    return with_label(rolling_features(train), history=train)
+    """Train readings' features and ``true_rul``, without the columns that give that away."""
+    return features_with_labels(for_split(readings, TRAIN)).drop("max_cycle", "failure_flag")
 
 
 def training_set(readings: DataFrame) -> DataFrame:
-    """The table that models are fitted on, without the columns that give the target away.
+    """The table that models are fitted on; a row ``is_complete`` if no feature is null.
 
     Null deltas become 0, so that an engine's first reading is usable.
     """
     deltas = [delta_name(sensor) for sensor in INFORMATIVE_SENSORS]
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURE_COLUMNS))
-    return (
-        labelled_train_features(readings)
-        .fillna(0.0, deltas)
-        .select("engine_id", "cycle", *FEATURE_COLUMNS, "true_rul", is_complete.alias("is_complete"))
-    )
+    filled = labelled_train_features(readings).fillna(0.0, deltas)
+    return filled.drop("dataset_split").withColumn("is_complete", is_complete)

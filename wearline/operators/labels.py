@@ -1,10 +1,10 @@
 """Remaining-life labels, and the true remaining life of engines that are still running."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.life import capped_rul, cycles_left, failure_flag
-from wearline.operators.blocks import join_series
+from wearline.operators.blocks import BLOCK_KEY, join_series, with_block
 from wearline.operators.selection import for_split
 from wearline.schema import KEY, RUL_CAP, SERIES, TEST
 
@@ -22,27 +22,22 @@ def _with_label_columns(rows: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def with_all_labels(
-    rows: DataFrame, history: DataFrame | None = None, cap: int = RUL_CAP
-) -> DataFrame:
-    """Add ``max_cycle``, ``true_rul`` and ``failure_flag``.
-
-    Series end where they end in ``history``. Pass the stored readings there if ``rows`` are
-    costly to compute or hold only a part of each series.
-    """
-    ends = max_cycles(rows if history is None else history)
-    labelled = _with_label_columns(join_series(rows, ends), cap)
-    return labelled.select(*rows.columns, *LABEL_COLUMNS)
+def with_labels(readings: DataFrame, cap: int = RUL_CAP) -> DataFrame:
+    """Add ``max_cycle``, ``true_rul`` and ``failure_flag`` to whole series."""
+    labelled = _with_label_columns(join_series(readings, max_cycles(readings)), cap)
+    return labelled.select(*readings.columns, *LABEL_COLUMNS)
 
 
-def with_label(rows: DataFrame, history: DataFrame | None = None, cap: int = RUL_CAP) -> DataFrame:
-    """Add ``true_rul`` alone: the other label columns would give it away to a model."""
-    return with_all_labels(rows, history, cap).drop("max_cycle", "failure_flag")
+def with_labels_by_block(blocked: DataFrame, readings: DataFrame, cap: int = RUL_CAP) -> DataFrame:
+    """Label rows of ``readings`` that are partitioned by block, without shuffling them again."""
+    series_end = F.max(F.max("cycle")).over(Window.partitionBy(*SERIES))
+    ends = with_block(readings).groupBy(*BLOCK_KEY).agg(series_end.alias("max_cycle"))
+    return _with_label_columns(blocked.join(ends.hint("merge"), BLOCK_KEY), cap)
 
 
 def build_labels(readings: DataFrame, cap: int = RUL_CAP) -> DataFrame:
     """The label table. In a test series the flag marks the end of observation, not a failure."""
-    return with_all_labels(readings.select(*KEY), cap=cap)
+    return with_labels(readings.select(*KEY), cap)
 
 
 def label_changes(labels: DataFrame, loaded: DataFrame, cap: int = RUL_CAP) -> DataFrame:

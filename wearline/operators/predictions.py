@@ -21,7 +21,7 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def counted_predictions(predictions: DataFrame, split: str = TEST) -> DataFrame:
-    """A split's latest predictions, if finite. An older score never stands in for one that isn't."""
+    """A split's latest predictions, where finite; an older score never stands in."""
     latest = latest_per_key(for_split(predictions, split), PREDICTION_KEY, SCORING_ORDER)
     return latest.where(is_finite("pred_rul"))
 

@@ -17,10 +17,12 @@ def features_by_sensor(
     features: DataFrame, leading: Sequence[str], trailing: Sequence[str] = ()
 ) -> DataFrame:
     """One row per sensor of each feature row, with its six features named ``s`` to ``delta_s``."""
-    names = ["sensor", *feature_names(["s"])]
-    values = [f"'{sensor}', {', '.join(feature_names([sensor]))}" for sensor in INFORMATIVE_SENSORS]
-    stacked = f"stack({len(values)}, {', '.join(values)}) AS ({', '.join(names)})"
-    return features.selectExpr(*leading, stacked, *trailing)
+    kinds = feature_names(["s"])
+    groups = ", ".join(f"({', '.join(feature_names([s]))}) AS {s}" for s in INFORMATIVE_SENSORS)
+    # Only SQL can unpivot several columns at once.
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(kinds)}) FOR sensor IN ({groups}))"
+    long = features.sparkSession.sql(f"SELECT * FROM {{features}} {unpivot}", features=features)
+    return long.select(*leading, "sensor", *kinds, *trailing)
 
 
 def summarise_columns(

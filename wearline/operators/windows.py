@@ -1,24 +1,27 @@
 """Trailing and whole-history statistics of sensor values.
 
 Frames count rows, not cycles. A null takes a place in a frame but is skipped, and deviations are
-population deviations.
+population deviations. Both kinds of frame are *pooled* from the moments of shorter stretches, in
+the way that Spark merges partial variances, so they lose no precision to cancellation.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.values import denoised, denoised_sql, steady_mean
+from wearline.functions.values import denoised_sql, steady_mean
 from wearline.operators.blocks import across_blocks, block_so_far, earlier_blocks, with_carry
-from wearline.schema import WHOLE_HISTORY, delta_name, deviation_name, mean_name
+from wearline.schema import WHOLE_HISTORY, Frame, delta_name, deviation_name, mean_name
 
-# Frames are pooled from stretches whose lengths are powers of this number.
+# Trailing frames are pooled from stretches whose lengths are powers of this number.
 _RADIX = 5
 
+# Select lists, each of which may use the columns that the earlier ones add.
+_Steps = list[list[str]]
+
 
 class _Moments(NamedTuple):
     """SQL for a stretch's number of values, their mean, and their squared distances from it.
@@ -26,7 +29,7 @@ class _Moments(NamedTuple):
     None is ever null: a stretch without values has three zeros.
     """
 
-    count: str
+    size: str
     mean: str
     squares: str
 
@@ -35,8 +38,39 @@ class _Moments(NamedTuple):
         return cls(f"double({value} IS NOT NULL)", f"coalesce({value}, 0d)", "0d")
 
     @classmethod
-    def columns(cls, stem: str) -> "_Moments":
-        return cls(*(f"_{moment}_{stem}" for moment in cls._fields))
+    def columns(cls, sensor: str, stretch: Frame) -> "_Moments":
+        return cls(*(f"_{moment}_{sensor}_{stretch}" for moment in cls._fields))
+
+
+def _pool(parts: Sequence[_Moments], into: _Moments) -> _Steps:
+    size = " + ".join(part.size for part in parts)
+    total = " + ".join(f"{part.size} * {part.mean}" for part in parts)
+    squares = " + ".join(
+        f"{part.squares} + {part.size} * pow({part.mean} - {into.mean}, 2)" for part in parts
+    )
+    return [
+        [f"{size} AS {into.size}", f"({total}) / greatest({size}, 1d) AS {into.mean}"],
+        [f"{squares} AS {into.squares}"],
+    ]
+
+
+def _side_by_side(per_sensor: Iterable[_Steps]) -> _Steps:
+    return [list(chain(*same_step)) for same_step in zip(*per_sensor)]
+
+
+def _apply(rows: DataFrame, steps: _Steps) -> DataFrame:
+    for added in steps:
+        rows = rows.selectExpr("*", *added)
+    return rows
+
+
+def _statistics(sensors: Sequence[str], frames: Sequence[Frame]) -> Iterator[str]:
+    """The mean and deviation columns, from the pooled moments."""
+    for frame, sensor in product(frames, sensors):
+        size, mean, squares = _Moments.columns(sensor, frame)
+        deviation = denoised_sql(f"sqrt(try_divide({squares}, {size}))", mean)
+        yield f"if({size} > 0, {mean}, NULL) AS {mean_name(sensor, frame)}"
+        yield f"{deviation} AS {deviation_name(sensor, frame)}"
 
 
 def _stretches(frame: int) -> Iterator[tuple[int, int]]:
@@ -51,30 +85,21 @@ def _stretches(frame: int) -> Iterator[tuple[int, int]]:
         covered += length
 
 
-def _pooling(sensor: str, frame: int, over: str) -> list[list[str]]:
-    """Three successive select lists that give a frame's moments from those of its stretches."""
+def _trailing_moments(sensor: str, frame: int, over: str) -> _Steps:
+    """Fetch the moments of a frame's stretches from earlier rows, and pool them."""
     fetches, parts = [], []
     for length, back in _stretches(frame):
-        stem = f"{sensor}_{frame}_back_{back}"
-        here = _Moments.of_value(sensor) if length == 1 else _Moments.columns(f"{sensor}_{length}")
+        here = _Moments.of_value(sensor) if length == 1 else _Moments.columns(sensor, length)
+        there = _Moments.columns(sensor, f"{frame}_back_{back}")
         if back == 0:
             parts.append(here)
         elif length == 1:
-            fetches.append(f"lag({sensor}, {back}) {over} AS _{stem}")
-            parts.append(_Moments.of_value(f"_{stem}"))
+            fetches.append(f"lag({sensor}, {back}) {over} AS {there.mean}")
+            parts.append(_Moments.of_value(there.mean))
         else:
-            parts.append(_Moments.columns(stem))
-            fetches += [f"lag({a}, {back}, 0d) {over} AS {b}" for a, b in zip(here, parts[-1])]
-
-    pooled = _Moments.columns(f"{sensor}_{frame}")
-    count = " + ".join(part.count for part in parts)
-    total = " + ".join(f"{part.count} * {part.mean}" for part in parts)
-    squares = " + ".join(f"{q} + {n} * pow({mean} - {pooled.mean}, 2)" for n, mean, q in parts)
-    return [
-        fetches,
-        [f"{count} AS {pooled.count}", f"({total}) / greatest({count}, 1d) AS {pooled.mean}"],
-        [f"{squares} AS {pooled.squares}"],
-    ]
+            fetches += [f"lag({a}, {back}, 0d) {over} AS {b}" for a, b in zip(here, there)]
+            parts.append(there)
+    return [fetches, *_pool(parts, into=_Moments.columns(sensor, frame))]
 
 
 def with_trailing_features(
@@ -88,7 +113,7 @@ def with_trailing_features(
 
     Spark aggregates a sliding frame anew for every row, while ``lag`` is almost free. So a 5-row
     frame is pooled from five lagged values, a 20-row frame from four lagged 5-row frames, and so
-    on. That is as precise as ``stddev_pop``, and several times faster on the feature table.
+    on. On the feature table that is several times faster than ``avg`` and ``stddev_pop``.
     """
     over = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY cycle)"
     lengths, power = set(frames), _RADIX
@@ -96,66 +121,61 @@ def with_trailing_features(
         lengths.add(power)
         power *= _RADIX
 
-    selects = [
-        list(chain(*same_step))
-        for length in sorted(lengths)
-        for same_step in zip(*(_pooling(sensor, length, over) for sensor in sensors))
-    ] or [[]]
-    deltas = {delta_name(s, lag): f"{s} - lag({s}, {lag}) {over}" for s in sensors}
-    selects[0] += [f"{delta} AS {name}" for name, delta in deltas.items()]
-    pooled = reduce(lambda so_far, added: so_far.selectExpr("*", *added), selects, rows)
+    steps = []
+    for length in sorted(lengths):
+        steps += _side_by_side(_trailing_moments(sensor, length, over) for sensor in sensors)
+    # The deltas share the first window pass.
+    first, *later = steps or [[]]
+    first += [f"{s} - lag({s}, {lag}) {over} AS {delta_name(s, lag)}" for s in sensors]
+    return _apply(rows, [first, *later]).selectExpr(
+        *rows.columns, *_statistics(sensors, frames), *(delta_name(s, lag) for s in sensors)
+    )
 
-    statistics = []
-    for frame, sensor in product(frames, sensors):
-        count, mean, squares = _Moments.columns(f"{sensor}_{frame}")
-        deviation = denoised_sql(f"sqrt(try_divide({squares}, {count}))", mean)
-        statistics += [
-            f"if({count} > 0, {mean}, NULL) AS {mean_name(sensor, frame)}",
-            f"{deviation} AS {deviation_name(sensor, frame)}",
-        ]
-    return pooled.selectExpr(*rows.columns, *statistics, *deltas)
 
+def _with_earlier_blocks(blocked: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Add each sensor's moments over the earlier blocks of the series.
 
-def with_whole_history_features(blocked: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """Add the mean and deviation of each sensor over its series so far.
-
-    Earlier blocks are carried in as sums of distances from an anchor, the mean of the series'
-    first block with values. Measuring from there keeps the variance free of cancellation.
+    They are summed as distances from an anchor, the mean of the series' first block with values.
     """
-    summaries, anchors, carried, running, statistics, cleaned = [], {}, {}, {}, {}, {}
-    for s in sensors:
+    summaries, anchors, carried = [], {}, {}
+    for sensor in sensors:
+        block = _Moments.columns(sensor, "block")
         summaries += [
-            F.count(s).alias(f"_size_{s}"),
-            steady_mean(s).alias(f"_mean_{s}"),
-            F.var_pop(s).alias(f"_variance_{s}"),
+            F.count(sensor).alias(block.size),
+            steady_mean(sensor).alias(block.mean),
+            (F.var_pop(sensor) * F.count(sensor)).alias(block.squares),
         ]
-        anchor, count, total, squares = (f"_{n}_{s}" for n in ("anchor", "count", "sum", "squares"))
-        anchors[anchor] = F.first(f"_mean_{s}", ignorenulls=True).over(across_blocks())
-        carried[anchor] = F.col(anchor)
-
-        size, shift = F.col(f"_size_{s}"), F.col(f"_mean_{s}") - F.col(anchor)
-        distance = F.col(s) - F.col(anchor)
-        for name, per_block, per_row in (
-            (count, size, F.col(s).isNotNull().cast("bigint")),
-            (total, size * shift, distance),
-            (squares, size * (F.col(f"_variance_{s}") + shift * shift), distance * distance),
-        ):
-            carried[name] = F.zeroifnull(F.sum(per_block).over(earlier_blocks()))
-            running[name] = F.col(name) + F.zeroifnull(F.sum(per_row).over(block_so_far()))
-
-        mean, deviation = mean_name(s, WHOLE_HISTORY), deviation_name(s, WHOLE_HISTORY)
-        offset = F.try_divide(total, count)
-        variance = F.try_divide(squares, count) - offset * offset
-        # Where nothing is carried in, Spark's own running variance is the more precise.
-        running[f"_own_{s}"] = F.when(F.col(count) == 0, F.var_pop(s).over(block_so_far()))
-        statistics[mean] = F.col(anchor) + offset
-        statistics[deviation] = F.sqrt(F.abs(F.coalesce(f"_own_{s}", variance)))
-        cleaned[deviation] = denoised(deviation, mean)
-
-    return (
-        with_carry(blocked, summaries, anchors, carried)
-        .withColumns(running)
-        .withColumns(statistics)
-        .withColumns(cleaned)
-        .select(*blocked.columns, *statistics)
-    )
+        anchor = f"_anchor_{sensor}"
+        anchors[anchor] = F.first(block.mean, ignorenulls=True).over(across_blocks())
+
+        size, mean, squares = map(F.col, block)
+        shift = mean - F.col(anchor)
+        sizes, shifts, spread = (
+            F.sum(term).over(earlier_blocks())
+            for term in (size, size * shift, squares + size * shift * shift)
+        )
+        offset = F.try_divide(shifts, sizes)
+        moments = (sizes, F.col(anchor) + offset, F.abs(spread - shifts * offset))
+        carried |= dict(zip(_Moments.columns(sensor, "earlier"), map(F.zeroifnull, moments)))
+    return with_carry(blocked, summaries, anchors, carried)
+
+
+def with_whole_history_features(blocked: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Add the mean and deviation of each sensor over its series so far."""
+    running, poolings = {}, []
+    for sensor in sensors:
+        size, mean, greatest, variance = (
+            aggregate(sensor).over(block_so_far())
+            for aggregate in (F.count, F.avg, F.max, F.var_pop)
+        )
+        # Summing thousands of equal values would leave their mean a little off.
+        moments = (size, F.when(variance == 0, greatest).otherwise(mean), variance * size)
+        earlier, own, whole = (
+            _Moments.columns(sensor, stretch) for stretch in ("earlier", "own", WHOLE_HISTORY)
+        )
+        running |= dict(zip(own, map(F.zeroifnull, moments)))
+        poolings.append(_pool([earlier, own], into=whole))
+
+    parts = _with_earlier_blocks(blocked, sensors).withColumns(running)
+    pooled = _apply(parts, _side_by_side(poolings))
+    return pooled.selectExpr(*blocked.columns, *_statistics(sensors, [WHOLE_HISTORY]))

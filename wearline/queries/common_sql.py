@@ -69,7 +69,7 @@ def json_field(document: str, name: str, sql_type: str) -> str:
         "JSON[]": "'ARRAY'",
     }[sql_type]
     value = f"json_extract(TRY_CAST({document} AS JSON), '$.{name}')"
-    return f"CASE WHEN json_type({value}) IN ({json_types}) THEN TRY_CAST({value} AS {sql_type}) END"
+    return f"if(json_type({value}) IN ({json_types}), TRY_CAST({value} AS {sql_type}), NULL)"
 
 
 TRAIN_READINGS = "(SELECT * FROM raw_sensor_readings WHERE dataset_split = 'train')"
@@ -86,7 +86,7 @@ STAGED_WINNERS = f"""(
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY staged_at DESC, row_id DESC) = 1
 )"""
 
-IS_OUT_OF_LIMIT = "coalesce(NOT isfinite(stored) OR stored < min_value OR stored > max_value, false)"
+IS_OUT_OF_LIMIT = "(NOT isfinite(stored) OR stored < min_value OR stored > max_value) IS TRUE"
 
 # Distinct telemetry lines with their file's split, their fields and the first bad one of those.
 SPLIT_LINES = r"""(

@@ -55,8 +55,8 @@ _TESTS = {
     ],
 }
 _TEST_COUNTS = " UNION ALL ".join(
-    f"SELECT '{relation}', '{test}', '{column}', count(*), count(*) FILTER ({fault}) FROM {relation}"
-    for relation, tests in _TESTS.items()
+    f"SELECT '{table}', '{test}', '{column}', count(*), count(*) FILTER ({fault}) FROM {table}"
+    for table, tests in _TESTS.items()
     for test, column, fault in tests
 )
 

@@ -34,6 +34,10 @@ class Folder:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def absolute(self) -> "Folder":
+        file_system, location = self._resolve()
+        return Folder(self.spark, file_system.makeQualified(location).toString())
+
     def unused_child(self) -> "Folder":
         return self / uuid.uuid4().hex
 
@@ -49,17 +53,10 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(name for name in names if not _is_hidden(name))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of each visible file in the folder, or of the file itself, by full path."""
+    def size(self) -> int:
+        """The bytes of all files under the path."""
         file_system, location = self._resolve()
-        sizes = {}
-        for status in file_system.listStatus(location):
-            path = status.getPath().toString()
-            if not _is_hidden(path.rpartition("/")[2]):
-                if status.isDirectory():
-                    raise IsADirectoryError(f"Expected only files, but found {path}")
-                sizes[path] = status.getLen()
-        return sizes
+        return file_system.getContentSummary(location).getLength()
 
     def make(self) -> None:
         file_system, location = self._resolve()
@@ -73,9 +70,9 @@ class Folder:
         if not file_system.rename(location, target._resolve()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def remove_file(self) -> None:
+    def remove(self) -> None:
         file_system, location = self._resolve()
-        file_system.delete(location, False)
+        file_system.delete(location, True)
 
     def read_json(self, name: str) -> dict:
         file_system, location = (self / name)._resolve()

@@ -61,12 +61,16 @@ class ClusteredTable:
         stretches = (
             self._scan()
             .groupBy(F.col(self.slice_by).alias("slice_value"), "_metadata.file_path", "engine_id")
-            .agg(F.count("*").alias("rows"), F.min("cycle").alias("low"), F.max("cycle").alias("high"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min("cycle").alias("low"),
+                F.max("cycle").alias("high"),
+            )
         )
         # An engine that spans files is counted in the first of them.
-        is_first = F.row_number().over(Window.partitionBy("slice_value", "engine_id").orderBy("low"))
+        engine_files = Window.partitionBy("slice_value", "engine_id").orderBy("low")
         files = (
-            stretches.withColumn("is_first", is_first == 1)
+            stretches.withColumn("is_first", F.row_number().over(engine_files) == 1)
             .groupBy("slice_value", "file_path")
             .agg(
                 F.sum("rows").alias("rows"),

@@ -1,18 +1,19 @@
 """Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite Parquet that it is reading, and an interrupted overwrite loses the table.
-So every write goes to new files, and only then is a new *version* of the table published: the
-list of files that make it up. An upsert rewrites just the files that hold a replaced key.
+So every write goes to a new folder, and only then is a new *version* of the table published: the
+list of folders that make it up. An upsert rewrites just the files that hold a replaced key.
 
 A table has one writer at a time; a second one fails when it publishes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,23 +24,36 @@ from wearline.sources.folders import Folder, History
 
 # Caps the amount of data that replacing one row can cause to be rewritten.
 _VALUES_PER_FILE = 64_000_000
+# Rather than keep track of more rewritten files than this, a table is rewritten whole.
+_MOST_DROPPED_FILES = 50_000
 # Rolling statistics hardly repeat and are not searched, so they go without these Parquet aids.
 _ROLLING_PREFIXES = ("rmean_", "rstd_")
 _COLUMN_AIDS = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
 
-# Sizes in bytes, by path.
-_Files = dict[str, int]
-
 
 class UnknownTable(LookupError):
     """The warehouse has no table of that name."""
 
 
+class _Part(NamedTuple):
+    """The output of one write, less the files that have been ``dropped`` from it since."""
+
+    path: str
+    size: int
+    dropped: Sequence[str] = ()
+
+    def without(self, files: Sequence[Row]) -> "_Part":
+        name = self.path.rpartition("/")[2]
+        own = [file for file in files if name in unquote(file.file_path).split("/")[-2:]]
+        size = self.size - sum(file.file_size for file in own)
+        return _Part(self.path, size, [*self.dropped, *(file.file_name for file in own)])
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
     schema: StructType
-    files: _Files = field(default_factory=dict)
+    parts: Sequence[_Part] = ()
     token: str | None = None
 
 
@@ -52,8 +66,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Folder(spark, root)
-        self._own_files: dict[str, set[str]] = defaultdict(set)
+        self.root = Folder(spark, root).absolute()
+        self._own_folders: dict[str, set[str]] = defaultdict(set)
 
     def version(self, table: str) -> int:
         """How often the table has been published; 0 if it does not exist."""
@@ -72,7 +86,7 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
         current = self._current(table)
-        return self._scan(current.schema, current.files)
+        return self._scan(current.schema, *current.parts)
 
     def register_views(self) -> None:
         """Make every table's present content available to SQL under its name."""
@@ -82,24 +96,25 @@ class Warehouse:
     def create(self, table: str, schema: StructType | str) -> None:
         """Create an empty table, unless there is one of that name."""
         if not self.exists(table):
-            self._publish(table, _Version(0, as_struct(schema)), {})
+            self._publish(table, _Version(0, as_struct(schema)), [])
 
     def adopt(self, table: str, path: str, schema: StructType | str) -> None:
         """Start a new table from unpartitioned Parquet, which is neither copied nor changed."""
-        self._publish(table, _Version(0, as_struct(schema)), Folder(self.spark, path).file_sizes())
+        source = Folder(self.spark, path).absolute()
+        self._publish(table, _Version(0, as_struct(schema)), [_Part(source.path, source.size())])
 
     def overwrite(self, table: str, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Replace the table's schema and content. Returns the written rows."""
         base = _Version(self.version(table), rows.schema)
-        files = self._write(table, rows)
-        self._publish(table, base, files, token)
-        return self._scan(base.schema, files)
+        part = self._write(table, rows)
+        self._publish(table, base, [part], token)
+        return self._scan(base.schema, part)
 
     def append(self, table: str, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows, creating the table if need be. Returns the written rows."""
         base = self._current(table, default_schema=rows.schema)
         added = self._write(table, _conformed(rows, base.schema))
-        self._publish(table, base, base.files | added, token)
+        self._publish(table, base, [*base.parts, added], token)
         return self._scan(base.schema, added)
 
     def upsert(
@@ -119,47 +134,46 @@ class Warehouse:
         added = self._write(table, _conformed(rows, base.schema))
         written = self._scan(base.schema, added)
         keys = (written if replacing is None else replacing).select(*key)
-        self._publish(table, base, self._files_without(table, base, keys) | added, token)
+        self._publish(table, base, [*self._parts_without(table, base, keys), added], token)
         return written
 
+    def superseded_paths(self, table: str) -> list[str]:
+        """The table's folders and files that its current version does not use."""
+        data, parts = self._folder(table) / "data", self._current(table).parts
+        written = {(data / name).path for name in data.names()}
+        folders = written.difference(part.path for part in parts)
+        files = [f"{p.path}/{name}" for p in parts if p.path in written for name in p.dropped]
+        return sorted([*folders, *files])
+
     def discard_superseded(self) -> None:
-        """Delete the files that this object wrote and that their table has since dropped.
+        """Delete what this object wrote and its table no longer uses.
 
         Call it only when nothing reads an earlier version any more.
         """
-        for table, files in self._own_files.items():
-            listed = self._current(table).files if self.exists(table) else {}
-            for path in files.difference(listed):
-                Folder(self.spark, path).remove_file()
-                files.remove(path)
-
-    def unlisted_files(self, table: str) -> list[str]:
-        """The table's files that its current version does not use, for a retention job."""
-        listed, data = self._current(table).files, self._folder(table) / "data"
-        stored = (path for name in data.names() for path in (data / name).file_sizes())
-        return sorted(path for path in stored if path not in listed)
-
-    def _files_without(self, table: str, base: _Version, keys: DataFrame) -> _Files:
-        """The files of ``base``, with those that hold one of ``keys`` rewritten without them."""
-        stale = set(base.files)
-        if sum(base.files.values()) > small_table_bytes(self.spark):
+        for table, own in self._own_folders.items():
+            for path in self.superseded_paths(table) if self.exists(table) else []:
+                if path in own or path.rpartition("/")[0] in own:
+                    Folder(self.spark, path).remove()
+
+    def _parts_without(self, table: str, base: _Version, keys: DataFrame) -> list[_Part]:
+        """The parts of ``base``, with the files that hold one of ``keys`` rewritten without it."""
+        if not base.parts:
+            return []
+        stale, kept = self._scan(base.schema, *base.parts), []
+        if sum(part.size for part in base.parts) > small_table_bytes(self.spark):
             first = keys.columns[0]
             count, least, greatest = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
             keys = broadcast_within_limit(keys, count)
-            holders = (
-                self._scan(base.schema, base.files)
-                .where(F.col(first).between(least, greatest))
-                .select(*keys.columns, "_metadata.file_name")
-                .join(keys, keys.columns, "left_semi")
-            )
-            # At most one row per file of the table.
-            names = {unquote(name) for (name,) in holders.select("file_name").distinct().collect()}
-            stale = {path for path in base.files if path.rpartition("/")[2] in names}
-        if not stale:
-            return base.files
-        survivors = self._scan(base.schema, stale).join(keys, keys.columns, "left_anti")
-        untouched = {path: size for path, size in base.files.items() if path not in stale}
-        return untouched | self._write(table, survivors.select(*base.schema.names))
+            room = _MOST_DROPPED_FILES - sum(len(part.dropped) for part in base.parts)
+            in_range = stale.where(F.col(first).between(least, greatest))
+            holders = _files_holding(in_range, keys).take(room + 1)
+            if not holders:
+                return list(base.parts)
+            if len(holders) <= room:
+                stale = stale.where(_is_in_files([file.file_name for file in holders]))
+                kept = [rest for part in base.parts if (rest := part.without(holders)).size > 0]
+        survivors = stale.join(keys, keys.columns, "left_anti").select(*base.schema.names)
+        return [*kept, self._write(table, survivors)]
 
     def _folder(self, table: str) -> Folder:
         if not table.isidentifier():
@@ -172,28 +186,46 @@ class Warehouse:
     def _current(self, table: str, default_schema: StructType | None = None) -> _Version:
         number, record = self._history(table).latest()
         if record is not None:
-            schema = StructType.fromJson(record["schema"])
-            return _Version(number, schema, record["files"], record["token"])
+            parts = [_Part(**part) for part in record["parts"]]
+            return _Version(number, StructType.fromJson(record["schema"]), parts, record["token"])
         if default_schema is None:
             raise UnknownTable(table)
         return _Version(0, default_schema)
 
-    def _publish(self, table: str, base: _Version, files: _Files, token: str | None = None) -> None:
-        record = {"schema": base.schema.toNullable().jsonValue(), "files": files, "token": token}
+    def _publish(
+        self, table: str, base: _Version, parts: Sequence[_Part], token: str | None = None
+    ) -> None:
+        record = {
+            "schema": base.schema.toNullable().jsonValue(),
+            "parts": [part._asdict() for part in parts],
+            "token": token,
+        }
         self._history(table).publish(base.number + 1, record)
 
-    def _scan(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*sorted(files))
+    def _scan(self, schema: StructType, *parts: _Part) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        dropped = [name for part in parts for name in part.dropped]
+        return rows.where(~_is_in_files(dropped)) if dropped else rows
 
-    def _write(self, table: str, rows: DataFrame) -> _Files:
+    def _write(self, table: str, rows: DataFrame) -> _Part:
         target = (self._folder(table) / "data").unused_child()
+        self._own_folders[table].add(target.path)
         rolling = [name for name in rows.columns if name.startswith(_ROLLING_PREFIXES)]
         plain = {f"{aid}#{name}": "false" for aid in _COLUMN_AIDS for name in rolling}
         rows_per_file = _VALUES_PER_FILE // len(rows.columns)
         rows.write.options(maxRecordsPerFile=rows_per_file, **plain).parquet(target.path)
-        files = target.file_sizes()
-        self._own_files[table].update(files)
-        return files
+        return _Part(target.path, target.size())
+
+
+def _is_in_files(names: Sequence[str]) -> Column:
+    """Spark names every file it writes uniquely, and applies this filter without opening any."""
+    return F.col("_metadata.file_name").isin(names)
+
+
+def _files_holding(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    details = ["file_path", "file_name", "file_size"]
+    located = stored.select(*keys.columns, *(f"_metadata.{detail}" for detail in details))
+    return located.join(keys, keys.columns, "left_semi").select(*details).distinct()
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
