@@ -6,18 +6,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.errors import WearlineError
 from wearline.models.supervised import TreeSettings
 from wearline.operators.suites import EXPECTED_TRAIN_ROWS
 from wearline.plans import ingest
-from wearline.plans.daily import TASKS, DailyRun, RunSettings, TaskFailed
+from wearline.plans.daily import TASKS, DailyRun, RunSettings
 from wearline.plans.dashboard import refresh_dashboard
 from wearline.plans.marts import build_marts
 from wearline.plans.scoring import publish_predictions, score_split
 from wearline.plans.tables import create_tables
 from wearline.plans.training import train_models
-from wearline.plans.validation import ChecksFailed, validate_readings
+from wearline.plans.validation import validate_readings
 from wearline.queries import catalogue
-from wearline.schema import ARCHIVE_FEED, PREDICTIONS, STAGED_FEED, TEST, TREES_VERSION
+from wearline.schema import ARCHIVE_FEED, PREDICTIONS, RAW, STAGED_FEED, TEST, TREES_VERSION
 from wearline.session import build_session
 from wearline.sources.archives import read_archive_folder, unpack_offset_files
 from wearline.sources.database import Database
@@ -31,12 +32,20 @@ log = logging.getLogger(__name__)
 _FEEDS = {feed.name: feed for feed in (ARCHIVE_FEED, STAGED_FEED)}
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _created(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse of a command that brings data in, created if need be."""
     warehouse = Warehouse(spark, options.warehouse)
     create_tables(warehouse)
     return warehouse
 
 
+def _existing(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.exists(RAW.name):
+        raise WearlineError(f"There is no warehouse at {warehouse.root.path}")
+    return warehouse
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -47,7 +56,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """replace a table, such as the sensor limits, with a copy of Parquet data"""
     rows = spark.read.schema(SCHEMAS[options.table]).parquet(options.path)
-    _warehouse(spark, options).overwrite(options.table, rows)
+    _created(spark, options).overwrite(options.table, rows)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,24 +70,24 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         trees=TreeSettings(trees=options.trees),
     )
     archives = read_archive_folder(spark, options.archives)
-    DailyRun(_warehouse(spark, options), archives, options.name, settings).run(options.tasks)
+    DailyRun(_created(spark, options), archives, options.name, settings).run(options.tasks)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """parse a folder of zip files into a staging CSV, and print its path"""
     archives = read_archive_folder(spark, options.archives)
-    print(ingest.extract_archives(_warehouse(spark, options), archives, options.dataset))
+    print(ingest.extract_archives(_created(spark, options), archives, options.dataset))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """upsert a staging CSV into the raw table"""
-    count = ingest.load_staging(_warehouse(spark, options), options.path, _FEEDS[options.feed])
+    count = ingest.load_staging(_created(spark, options), options.path, _FEEDS[options.feed])
     print(f"{count} rows ingested")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """load the telemetry text files that are new in a landing folder"""
-    ingest_folder(_warehouse(spark, options), options.path)
+    ingest_folder(_created(spark, options), options.path)
 
 
 def _offsets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,47 +95,47 @@ def _offsets(spark: SparkSession, options: argparse.Namespace) -> None:
     choice = (options.dataset, options.first_engine)
     loose = read_offset_folder(spark, options.path, *choice)
     zipped = unpack_offset_files(read_archive_folder(spark, options.path), *choice)
-    winners = ingest.load_offsets(_warehouse(spark, options), loose.unionByName(zipped))
+    winners = ingest.load_offsets(_created(spark, options), loose.unionByName(zipped))
     print(f"{winners.count()} offsets loaded")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """check the raw table"""
-    warehouse = _warehouse(spark, options)
+    warehouse = _existing(spark, options)
     failed = validate_readings(warehouse, not options.report_only, tuple(options.train_rows))
     print(f"{len(failed)} checks failed", *failed, sep="\n")
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
     """rebuild and test the feature and label tables"""
-    print(build_marts(_warehouse(spark, options), not options.report_only))
+    print(build_marts(_existing(spark, options), not options.report_only))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit, save and compare the baseline and the boosted trees"""
-    print(train_models(_warehouse(spark, options), TreeSettings(trees=options.trees)))
+    print(train_models(_existing(spark, options), TreeSettings(trees=options.trees)))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """score one split with a saved model"""
-    scored = score_split(_warehouse(spark, options), options.version, options.split)
+    scored = score_split(_existing(spark, options), options.version, options.split)
     print(f"{scored.count()} readings scored")
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """refresh the dashboard's tables"""
-    refresh_dashboard(_warehouse(spark, options)).show(truncate=False)
+    refresh_dashboard(_existing(spark, options)).show(truncate=False)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """copy the predictions to the database in spark.wearline.jdbcUrl"""
-    predictions = _warehouse(spark, options).read(PREDICTIONS.name)
+    predictions = _existing(spark, options).read(PREDICTIONS.name)
     publish_predictions(predictions, Database.configured(spark))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """run Spark SQL over the warehouse's tables"""
-    _warehouse(spark, options).register_views()
+    _existing(spark, options).register_views()
     _deliver(spark.sql(options.statement), options)
 
 
@@ -187,13 +196,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a task or a data check failed."""
+    """Run one command. The exit status is 1 if it failed, also by a data check."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (TaskFailed, ChecksFailed) as failure:
-        log.error("%s", failure, exc_info=failure.__cause__)
+    except WearlineError as failure:
+        cause = failure.__cause__
+        if isinstance(cause, WearlineError):
+            log.error("%s: %s", failure, cause)
+        else:
+            log.error("%s", failure, exc_info=cause)
         return 1
     return 0

@@ -34,18 +34,18 @@ class WearIndex:
     @classmethod
     def fit(cls, readings: DataFrame) -> "WearIndex":
         train, scaling = _train_sensors(readings)
-        names = scaling.columns
-        triangle = np.tril_indices(len(names))
-        products = [f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(*triangle)]
-        scatter = np.zeros((len(names), len(names)))
-        scatter[triangle] = train.select(*scaling.scores()).selectExpr(*products).first()
+        scatter = np.zeros((len(scaling.columns),) * 2)
+        triangle = np.tril_indices_from(scatter)
+        products = [f"coalesce(sum(z[{i}] * z[{j}]), 0)" for i, j in zip(*triangle)]
+        scatter[triangle] = train.select(scaling.scores().alias("z")).selectExpr(*products).first()
         weights = np.linalg.eigh(scatter, UPLO="L").eigenvectors[:, -1]
         return cls(scaling, (-weights if weights[_RISING_SENSOR] < 0 else weights).tolist())
 
     def apply(self, readings: DataFrame) -> DataFrame:
         """Every reading's ``wear_index``."""
-        terms = (score * weight for score, weight in zip(self.scaling.scores(), self.weights))
-        return stage_readings(readings).select(*KEY, sum(terms, F.lit(0.0)).alias("wear_index"))
+        scored = stage_readings(readings).select(*KEY, self.scaling.scores().alias("z"))
+        terms = (F.col("z")[place] * weight for place, weight in enumerate(self.weights))
+        return scored.select(*KEY, sum(terms, F.lit(0.0)).alias("wear_index"))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Standard scores, which is how every model sees its inputs."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -36,8 +37,8 @@ class Scaling:
         measured = summarise_columns(rows, columns, "name", moments, columns_per_scan=14)
         found = {column.name: column for column in measured.collect()}
         return cls(
-            {name: found[name].mean or 0.0 for name in columns},
-            {name: found[name].deviation or 0.0 for name in columns},
+            {name: _finite_or_zero(found[name].mean) for name in columns},
+            {name: _finite_or_zero(found[name].deviation) for name in columns},
             found[columns[0]].rows,
         )
 
@@ -52,15 +53,25 @@ class Scaling:
             self.row_count,
         )
 
-    def scores(self) -> list[Column]:
-        return [F.expr(f"{self._score(name)} AS {name}") for name in self.columns]
+    def scores(self) -> Column:
+        """All scores as an array.
+
+        One expression per column would compile to a method too large for the JVM to optimise.
+        """
+        means, deviations = (_doubles(each.values()) for each in (self.means, self.deviations))
+        return F.transform(
+            F.expr(f"array({', '.join(self.columns)})"),
+            lambda value, i: F.coalesce(F.try_divide(value - means[i], deviations[i]), F.lit(0.0)),
+        )
 
     def vector(self) -> Column:
         """All scores as an MLlib vector."""
-        return array_to_vector(F.expr(f"array({', '.join(map(self._score, self.columns))})"))
+        return array_to_vector(self.scores())
+
+
+def _finite_or_zero(value: float | None) -> float:
+    return value if value is not None and math.isfinite(value) else 0.0
+
 
-    def _score(self, name: str) -> str:
-        if self.deviations[name] == 0:
-            return "0d"
-        mean, deviation = f"double('{self.means[name]}')", f"double('{self.deviations[name]}')"
-        return f"nanvl(coalesce(({name} - {mean}) / {deviation}, 0d), 0d)"
+def _doubles(values: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}d' for value in values)})")

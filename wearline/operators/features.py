@@ -106,6 +106,6 @@ def training_set(readings: DataFrame) -> DataFrame:
     Null deltas become 0, so that an engine's first reading is usable.
     """
     deltas = [delta_name(sensor) for sensor in INFORMATIVE_SENSORS]
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURE_COLUMNS))
+    is_complete = F.forall(F.array(*FEATURE_COLUMNS), F.isnotnull)
     filled = labelled_train_features(readings).fillna(0.0, deltas)
     return filled.drop("dataset_split").withColumn("is_complete", is_complete)

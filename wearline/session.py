@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.errors import WearlineError
+
 # Width, in cycles, of the blocks that long series are cut into.
 BLOCK_CYCLES = "spark.wearline.blockCycles"
 # The most rows that a join side may have to be broadcast.
@@ -26,6 +28,8 @@ _SESSION_DEFAULTS = {
     # Wide plans are compiled once, not again for every task of the daily job or stream batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never optimises a larger method, so wide stages are better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            raise WearlineError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wearline-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

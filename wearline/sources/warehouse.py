@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearline.errors import WearlineError
 from wearline.operators.joins import broadcast_within_limit
 from wearline.schema import as_struct
 from wearline.session import small_table_bytes
@@ -31,7 +32,7 @@ _ROLLING_PREFIXES = ("rmean_", "rstd_")
 _COLUMN_AIDS = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
 
 
-class UnknownTable(LookupError):
+class UnknownTable(WearlineError):
     """The warehouse has no table of that name."""
 
 
@@ -189,7 +190,7 @@ class Warehouse:
             parts = [_Part(**part) for part in record["parts"]]
             return _Version(number, StructType.fromJson(record["schema"]), parts, record["token"])
         if default_schema is None:
-            raise UnknownTable(table)
+            raise UnknownTable(f"There is no table {table} in {self.root.path}")
         return _Version(0, default_schema)
 
     def _publish(
