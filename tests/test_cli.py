@@ -59,6 +59,12 @@ def test_tasks_run_alone_and_a_failed_check_sets_the_exit_status(
     assert main(["import", root, LIMITS, f"{awkward_dir}/{LIMITS}.parquet"]) == 0
     assert main(["validate", root, "--train-rows", "1", "9999"]) == 1
     assert main(["validate", root, "--report-only"]) == 0
+    assert main(["compact", root, LIMITS]) == 0
+
+
+def test_a_mistyped_warehouse_is_reported_not_created(spark, tmp_path, caplog):
+    assert main(["dashboard", str(tmp_path / "typo")]) == 1
+    assert "no warehouse" in caplog.text and not (tmp_path / "typo").exists()
 
 
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):

@@ -14,7 +14,7 @@ from wearline.plans.daily import TASKS, DailyRun, RunSettings
 from wearline.plans.dashboard import refresh_dashboard
 from wearline.plans.marts import build_marts
 from wearline.plans.scoring import publish_predictions, score_split
-from wearline.plans.tables import create_tables
+from wearline.plans.tables import compact_table, create_tables
 from wearline.plans.training import train_models
 from wearline.plans.validation import validate_readings
 from wearline.queries import catalogue
@@ -133,6 +133,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_predictions(predictions, Database.configured(spark))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """rewrite a table ordered by engine, and print the paths that it no longer uses"""
+    warehouse = _existing(spark, options)
+    compact_table(warehouse, options.table)
+    print(*warehouse.superseded_paths(options.table), sep="\n")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """run Spark SQL over the warehouse's tables"""
     _existing(spark, options).register_views()
@@ -177,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     table_import.add_argument("path")
     command(_dashboard, "warehouse")
     command(_publish, "warehouse")
+    command(_compact, "warehouse", "table")
     sql = command(_sql, "warehouse", "statement")
     query = command(_query)
     query.add_argument("name", choices=sorted(catalogue()), metavar="name", help="%(choices)s")

@@ -138,6 +138,13 @@ class Warehouse:
         self._publish(table, base, [*self._parts_without(table, base, keys), added], token)
         return written
 
+    def compact(self, table: str, order: Sequence[str] = ()) -> None:
+        """Merge the table's many writes into one. With ``order``, each file holds a range of it."""
+        base = self._current(table)
+        rows = self._scan(base.schema, *base.parts)
+        laid_out = rows.orderBy(*order) if order else rows.hint("rebalance")
+        self._publish(table, base, [self._write(table, laid_out)], base.token)
+
     def superseded_paths(self, table: str) -> list[str]:
         """The table's folders and files that its current version does not use."""
         data, parts = self._folder(table) / "data", self._current(table).parts

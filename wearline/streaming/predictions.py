@@ -71,7 +71,8 @@ def raise_low_life_alerts(
     """Keep one alert per test engine whose predicted life under ``version`` stays low.
 
     Late and rescored predictions can move or withdraw an alert, so the latest score of every
-    reading is kept, and the engines that a batch touches are judged anew.
+    reading is kept, and the engines that a batch touches are assessed anew. A warehouse follows
+    one version.
     """
     scores = for_version(for_split(predictions, TEST), version)
     scores = scores.select(*KEY, "pred_rul", *SCORING_ORDER)
