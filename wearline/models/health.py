@@ -8,8 +8,8 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearline.models.examples import stored_examples
 from wearline.models.scaling import Scaling
-from wearline.models.supervised import examples
 from wearline.operators.features import stage_readings
 from wearline.operators.selection import for_split
 from wearline.schema import INFORMATIVE_SENSORS, KEY, TRAIN
@@ -59,7 +59,7 @@ class HealthStates:
     def fit(cls, readings: DataFrame, states: int = 4, starts: int = 2) -> "HealthStates":
         """Keep the best of several ``starts``, as one can waste a centre on a few spikes."""
         train, scaling = _train_sensors(readings)
-        vectors = examples(train, scaling)
+        vectors = stored_examples(train, scaling)
         estimators = [KMeans(k=states, seed=seed, maxIter=50, tol=0.02) for seed in range(starts)]
         fits = run_together(readings.sparkSession, *(partial(e.fit, vectors) for e in estimators))
         return cls(scaling, min(fits, key=lambda fit: fit.summary.trainingCost))

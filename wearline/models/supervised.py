@@ -6,7 +6,7 @@ gives the label away cannot slip in.
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
@@ -15,21 +15,18 @@ from pyspark.ml.regression import (
     LinearRegression,
     LinearRegressionModel,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.models.examples import examples, stored_examples
 from wearline.models.scaling import Scaling
 from wearline.schema import FEATURE_COLUMNS
-from wearline.session import checkpointed
 
 _MODEL_CLASSES = {
     model_class.__name__: model_class
     for model_class in (GBTRegressionModel, LinearRegressionModel, LogisticRegressionModel)
 }
 
-# A fit runs hundreds of short jobs; with fewer rows than this, a task is mostly overhead.
-_LEAST_ROWS_PER_TASK = 5_000
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -70,23 +67,6 @@ class FeatureModel:
         return cls(Scaling(**details["scaling"]), reader.load(path))
 
 
-def examples(rows: DataFrame, scaling: Scaling, *others: Column) -> DataFrame:
-    """The rows as MLlib input, in no more partitions than their number warrants.
-
-    The checkpoint keeps the features' lineage out of a fit's many jobs, and lets a lost executor's
-    share be read back instead of recomputed.
-    """
-    if scaling.row_count == 0:
-        raise ValueError("There are no train readings to fit a model to.")
-    vectors = rows.select(scaling.vector().alias("features"), *others)
-    return checkpointed(vectors.coalesce(max(1, scaling.row_count // _LEAST_ROWS_PER_TASK)))
-
-
-def _fit(estimator: Estimator, rows: DataFrame, scaling: Scaling, label: Column) -> FeatureModel:
-    labelled = examples(rows, scaling, label.cast("double").alias("label"))
-    return FeatureModel(scaling, estimator.fit(labelled))
-
-
 def fit_trees(
     labelled: DataFrame, settings: TreeSettings = TreeSettings(), scaling: Scaling | None = None
 ) -> FeatureModel:
@@ -99,7 +79,7 @@ def fit_trees(
         seed=settings.seed,
     )
     scaling = scaling or Scaling.fit(labelled, FEATURE_COLUMNS)
-    return _fit(estimator, labelled, scaling, F.col("true_rul"))
+    return FeatureModel(scaling, estimator.fit(stored_examples(labelled, scaling, "true_rul")))
 
 
 def ranked_importances(trees: FeatureModel) -> list[tuple[str, float, int]]:
@@ -118,7 +98,8 @@ def fit_ridge(labelled: DataFrame, penalty: float = 0.1) -> FeatureModel:
     estimator = LinearRegression(
         regParam=penalty * moments.deviations["true_rul"], standardization=False, solver="normal"
     )
-    return _fit(estimator, labelled, moments.only(varying or FEATURE_COLUMNS), F.col("true_rul"))
+    scaling = moments.only(varying or FEATURE_COLUMNS)
+    return FeatureModel(scaling, estimator.fit(examples(labelled, scaling, "true_rul")))
 
 
 def coefficients(ridge: FeatureModel) -> dict[str, float]:
@@ -131,4 +112,5 @@ def fit_failure_classifier(labelled: DataFrame, horizon: int) -> FeatureModel:
     """Fit the probability of failing within ``horizon`` cycles, which must be below the cap."""
     estimator = LogisticRegression(family="binomial", regParam=0.001, maxIter=40)
     scaling = Scaling.fit(labelled, FEATURE_COLUMNS)
-    return _fit(estimator, labelled, scaling, F.col("true_rul") <= horizon)
+    outcomes = labelled.withColumn("fails_soon", F.col("true_rul") <= horizon)
+    return FeatureModel(scaling, estimator.fit(stored_examples(outcomes, scaling, "fails_soon")))
