@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wearline.operators.reshape import summarise_columns
 
-# A KLL sketch of this size is exact up to as many values, and off by under 0.04% of ranks beyond.
+# A KLL sketch of this size is exact up to as many values. Beyond, 99 in 100 of its answers are off
+# by under 0.04% of the ranks.
 _SKETCH_SIZE = 8192
 _MERGE_LANES = 256
 
