@@ -108,7 +108,7 @@ def train_katz(docs: DataFrame, folder: str, order: int = 2, cutoff: int = 5) ->
             if size > 1:
                 _normalise(docs.sparkSession, model, counted, scratch)
             elif tokens:
-                freed = sum(discounts[count] * number for count, number in grams.items())
+                freed = sum(discounts[min(count, cutoff + 1)] * n for count, n in grams.items())
                 model = replace(model, tokens=tokens, vocabulary=sum(grams.values()))
                 model = replace(model, unknown_probability=freed / tokens)
     target.write_json(_DESCRIPTION, asdict(model))
@@ -133,7 +133,7 @@ def _count(
         rows = sum_by(partial_counts, "gram")
         table.write(shard, rows)
         counts = rows["count"].to_numpy()
-        capped = {"count": np.minimum(counts, cutoff + 1), "grams": np.ones_like(counts)}
+        capped = {"count": np.minimum(counts, cutoff + 2), "grams": np.ones_like(counts)}
         return sum_by(pa.table(capped | {"tokens": counts}), "count")
 
     parcels = gram_parcels(texts, order, table.router, per_document=False)
