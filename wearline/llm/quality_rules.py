@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from wearline.llm.corpus import clean_text, labelled_sample
 from wearline.llm.text_statistics import STATISTICS, statistic, text_counts
 
+# A gap of this many standard deviations of the good examples is as safe as any wider one.
+_AMPLE_CLEARANCE = 10
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -141,22 +144,26 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> Rule:
 
 
 def _best_condition(values: np.ndarray, bad: np.ndarray) -> Condition | None:
-    """The threshold of greatest gain. Of equals, the one in the widest gap generalises best."""
-    best, best_merit = None, (1e-9, 0.0)
+    """The threshold of greatest gain, weighted by how wide a gap between examples it lies in.
+
+    A threshold that only just clears the good examples would reject unseen good documents.
+    """
+    best, best_merit = None, 1e-9
     for name, column in zip(STATISTICS, values.T):
         levels, level_of = np.unique(column, return_inverse=True)
         if len(levels) < 2:
             continue
         all_below = np.cumsum(np.bincount(level_of))[:-1]
         bad_below = np.cumsum(np.bincount(level_of, bad))[:-1]
-        gaps = np.diff(levels) / column.std()
+        gaps = np.diff(levels)
+        clearance = gaps / np.maximum(column[~bad].std(), gaps / _AMPLE_CLEARANCE)
         sides = (False, bad_below, all_below), (True, bad.sum() - bad_below, len(bad) - all_below)
         for above, caught, covered in sides:
             gains = caught * np.log2(np.maximum(caught, 1) / covered / bad.mean())
-            cut = np.lexsort((gaps, gains))[-1]
-            if (gains[cut], gaps[cut]) > best_merit:
+            merits = gains * (1 + clearance)
+            if merits[cut := merits.argmax()] > best_merit:
                 best = Condition(name, above, float(levels[cut : cut + 2].mean()))
-                best_merit = gains[cut], gaps[cut]
+                best_merit = merits[cut]
     return best
 
 
