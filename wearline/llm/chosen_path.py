@@ -14,7 +14,7 @@ from functools import partial, reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.scratch import Scratch
@@ -75,52 +75,57 @@ def candidate_groups(
     leaves, cores, grown, deepest = [], [], 0, _EXPECTED_DEPTH
     while grown < (wanted := plan.trees(deepest)):
         roots = F.sequence(F.lit(grown).cast("long"), F.lit(wanted - 1))
-        frontier, grown = points.withColumn("node", F.explode(roots)), wanted
+        children = _branched(points.withColumn("node", F.explode(roots)), plan)
+        # Most children of a root hold one document, so sketches go only to the large ones.
+        members = scratch.store(_with_sizes(children.drop("minhashes"), scratch))
         for depth in count(1):
-            members = _in_shared_children(frontier, plan, scratch)
-            leaves.append(members.where(F.col("size") <= node_limit))
-            large, deepest = members.where(F.col("size") > node_limit), max(deepest, depth)
+            leaves.append(members.where(F.col("size") <= node_limit).select("node", "doc_id"))
+            large = members.where(F.col("size") > node_limit)
             if large.isEmpty():
                 break
-            judged = _with_cores(large, points, plan, node_limit, scratch)
+            if depth == 1:
+                large = scratch.store(large.join(points, "doc_id"))
+            judged = _with_cores(large, plan, node_limit, scratch)
             cores.append(judged.where("settled AND (core OR fringe)"))
-            frontier = judged.where("NOT (settled AND core)").join(points, "doc_id")
+            children = _branched(judged.where("NOT (settled AND core)"), plan)
+            members = scratch.store(_with_sizes(children, scratch))
+        grown, deepest = wanted, max(deepest, depth)
     small = _compare_leaves(reduce(DataFrame.union, leaves), points, plan)
     dense = [c.selectExpr("node", "pivot", "true", "doc_id", "core") for c in cores]
     return scratch.store(reduce(DataFrame.union, dense, small))
 
 
-def _in_shared_children(frontier: DataFrame, plan: PathPlan, scratch: Scratch) -> DataFrame:
-    """Branch once. Returns ``node``, ``doc_id``, ``size`` and a random ``pivot`` of the node."""
+def _branched(members: DataFrame, plan: PathPlan) -> DataFrame:
+    """Move each document to the children that its tokens at its node's positions name."""
 
-    def child(branch: int):
+    def child(branch: int) -> Column:
         choices = (F.xxhash64("node", F.lit(branch), F.lit(n)) for n in range(plan.tokens_per_step))
         tokens = (F.col("minhashes")[F.pmod(choice, MINHASHES).cast("int")] for choice in choices)
         return F.xxhash64("node", F.lit(branch), *tokens)
 
     nodes = F.explode(F.array(*map(child, range(plan.branches))))
-    children = frontier.select(nodes.alias("node"), "doc_id")
+    return members.select(nodes.alias("node"), "doc_id", "minhashes")
+
+
+def _with_sizes(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each node's ``size`` and a random ``pivot``, and drop the nodes of one document."""
     pivot = F.min_by("doc_id", F.xxhash64("node", "doc_id"))
-    sizes = children.groupBy("node").agg(F.count("*").alias("size"), pivot.alias("pivot"))
-    return scratch.store(children.join(scratch.store(sizes.where("size > 1")), "node"))
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"), pivot.alias("pivot"))
+    return members.join(scratch.store(sizes.where("size > 1")), "node")
 
 
-def _with_cores(
-    large: DataFrame, points: DataFrame, plan: PathPlan, node_limit: int, scratch: Scratch
-) -> DataFrame:
+def _with_cores(large: DataFrame, plan: PathPlan, node_limit: int, scratch: Scratch) -> DataFrame:
     """Mark each node's ``core`` around the pivot, and whether it is ``settled`` directly.
 
     Sketch distance is a metric, so only the ``fringe`` can hold other partners of the core.
     """
     core_radius = round(MINHASHES * (1 - 0.9 * plan.threshold))
     fringe_radius = core_radius + MINHASHES - plan.least_agreement
-    sketches = points.select("doc_id", "minhashes")
-    differs = F.zip_with("minhashes", "pivot_minhashes", lambda own, pivots: own != pivots)
-    measured = scratch.store(
-        large.join(sketches, "doc_id")
-        .join(sketches.toDF("pivot", "pivot_minhashes"), "pivot")
-        .select("node", "pivot", "doc_id", F.size(F.array_remove(differs, False)).alias("distance"))
-    ).withColumns(
+    pivots = scratch.store(large.where("doc_id = pivot").selectExpr("node", "minhashes AS centre"))
+    differs = F.zip_with("minhashes", "centre", lambda own, central: own != central)
+    distance = F.size(F.array_remove(differs, False)).alias("distance")
+    measured = scratch.store(large.join(pivots, "node").select(*large.columns, distance))
+    measured = measured.withColumns(
         {
             "core": F.col("distance") <= core_radius,
             "fringe": F.col("distance").between(core_radius + 1, fringe_radius),

@@ -16,24 +16,25 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edge to the parents of its two ends. The edges never multiply, and paths halve until only stars
     remain (Liu and Tarjan, "Simple concurrent labeling algorithms for connected components", 2019).
     """
-    edges = scratch.store(_downward(links.toDF("one", "other").withColumn("moved", F.lit(True))))
-    while not edges.where("moved").isEmpty():
-        parents = scratch.store(edges.groupBy("doc_id").agg(F.min("target").alias("parent")))
-        onward = F.coalesce("target_parent", "target")
-        to_parent = F.col("target") == F.col("parent")
+    edges = scratch.store(_downward(links))
+    while True:
+        ends = edges.union(edges.select("target", F.lit(None)))
+        # A document is settled when it points to one other, and none points to it.
+        settled = (F.min("target") == F.max("target")) & (F.count("target") == F.count("*"))
+        parent = F.min("target").alias("parent")
+        nodes = ends.groupBy("doc_id").agg(parent, settled.alias("settled"))
+        nodes = scratch.store(nodes.dropna(subset="parent"))
+        parents = nodes.drop("settled")
+        if nodes.where("NOT settled").isEmpty():
+            return parents.toDF("doc_id", "component_id")
         moved = (
             edges.join(parents, "doc_id")
-            .join(parents.toDF("target", "target_parent"), "target", "left")
-            .select(
-                F.when(to_parent, F.col("doc_id")).otherwise(F.col("parent")).alias("one"),
-                onward.alias("other"),
-                (~to_parent | F.col("target_parent").isNotNull()).alias("moved"),
-            )
+            .join(parents.toDF("target", "onward"), "target", "left")
+            .selectExpr("if(target = parent, doc_id, parent)", "coalesce(onward, target)")
         )
         edges = scratch.store(_downward(moved))
-    return edges.select("doc_id", F.col("target").alias("component_id"))
 
 
-def _downward(edges: DataFrame) -> DataFrame:
-    ends = F.greatest("one", "other").alias("doc_id"), F.least("one", "other").alias("target")
-    return edges.where("one != other").groupBy(*ends).agg(F.max("moved").alias("moved"))
+def _downward(links: DataFrame) -> DataFrame:
+    ends = links.toDF("one", "other").where("one != other")
+    return ends.selectExpr("greatest(one, other) AS doc_id", "least(one, other) AS target")

@@ -51,19 +51,21 @@ def near_duplicates(
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.first("minhashes").alias("minhashes"))
         )
-        groups = candidate_groups(points, PathPlan(threshold, recall), node_limit, scratch)
-        candidates = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = scratch.store(full_sets(candidates, shingle_words))
-        share = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(2 / node_limit))
-        loads = sets.select("doc_id", F.least(share, F.lit(1.0)).alias("load"))
+        plan = PathPlan(threshold, recall)
+        groups = candidate_groups(points.drop("digest"), plan, node_limit, scratch)
+        homes = groups.groupBy("doc_id").agg(
+            F.min("pivot").alias("least_pivot"), F.max("pivot").alias("greatest_pivot")
+        )
+        sets = scratch.store(full_sets(texts.join(homes, "doc_id"), shingle_words))
 
         def confirmed(tiles: DataFrame) -> DataFrame:
-            members = tiles.join(sets, "doc_id").select("tile", "doc_id", "shingles")
-            classes = linked_classes(members, similar)
+            classes = linked_classes(tiles.select("tile", "doc_id", "shingles"), similar)
             return classes.select(F.explode("doc_ids"), F.col("doc_ids")[0])
 
-        components = connected_components(confirmed(_home_tiles(groups, loads, scratch)), scratch)
-        further = confirmed(_remaining_tiles(groups, components, loads, scratch))
+        share = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(2 / node_limit))
+        sets = sets.withColumn("load", F.least(share, F.lit(1.0)))
+        components = connected_components(confirmed(_home_tiles(sets, scratch)), scratch)
+        further = confirmed(_remaining_tiles(groups, components, sets, scratch))
         components = connected_components(components.union(further), scratch)
 
         classes = points.join(components, "doc_id", "left").select(
@@ -80,20 +82,23 @@ def near_duplicates(
         )
 
 
-def _home_tiles(groups: DataFrame, loads: DataFrame, scratch: Scratch) -> DataFrame:
+def _home_tiles(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Put each document with those that have the same least pivot, and the same greatest.
 
-    Where they are too many, it goes to two random tiles, and that ties the tiles together.
+    Where they are too many for one tile, it goes to two at random, which ties the tiles together.
     """
-    homes = groups.groupBy("doc_id").agg(F.array(F.min("pivot"), F.max("pivot")).alias("homes"))
-    sides = homes.select("doc_id", F.posexplode("homes").alias("side", "group"))
-    block = _block(F.greatest("blocks_0", "blocks_1"))
-    tile = F.xxhash64("group", block).alias("tile")
-    return _with_blocks(sides, loads, scratch).select(tile, "doc_id").distinct()
+    homes = ["least_pivot", "greatest_pivot"]
+    loads = sets.select(F.explode(F.array_distinct(F.array(*homes))).alias("home"), "load")
+    sizes = loads.groupBy("home").agg(F.ceil(F.sum("load")).alias("tiles"))
+    crowded, tiles = scratch.store(sizes.where("tiles > 1")), []
+    for home in homes:
+        sets = sets.join(crowded.toDF(home, f"{home}_tiles"), home, "left")
+        tiles.append(F.xxhash64(home, F.pmod(F.xxhash64("doc_id", F.lit(home)), f"{home}_tiles")))
+    return sets.withColumn("tile", F.explode(F.array_distinct(F.array(*tiles))))
 
 
 def _remaining_tiles(
-    groups: DataFrame, components: DataFrame, loads: DataFrame, scratch: Scratch
+    groups: DataFrame, components: DataFrame, sets: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Tiles for the groups that span components, leaving out pairs within the largest one.
 
@@ -120,27 +125,15 @@ def _remaining_tiles(
         F.explode(own_sides).alias("side"),
         F.when(F.col("dense"), F.col("largest")).otherwise(F.col("group")).alias("group"),
     )
-
-    def others(blocks: str) -> Column:
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
-
-    row, column = _block(F.col("blocks_0")), _block(F.col("blocks_1"))
-    across = F.transform(others("blocks_1"), lambda other: F.xxhash64("group", row, other))
-    down = F.transform(others("blocks_0"), lambda other: F.xxhash64("group", other, column))
-    tiles = F.explode(F.when(F.col("side") == 0, across).otherwise(down)).alias("tile")
-    return _with_blocks(sides.distinct(), loads, scratch).select(tiles, "doc_id").distinct()
-
-
-def _with_blocks(sides: DataFrame, loads: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``blocks_0`` and ``blocks_1``: into how many blocks each side of the group is cut."""
+    members = scratch.store(sides.distinct().join(sets, "doc_id"))
 
     def blocks(side: int) -> Column:
-        load = F.sum(F.when(F.col("side") == side, F.col("load")))
-        return F.greatest(F.ceil(load), F.lit(1)).alias(f"blocks_{side}")
-
-    loaded = scratch.store(sides.join(loads, "doc_id"))
-    return loaded.join(scratch.store(loaded.groupBy("group").agg(blocks(0), blocks(1))), "group")
-
-
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "side"), blocks)
+        return F.ceil(F.sum(F.when(F.col("side") == side, F.col("load"))))
+
+    grids = members.groupBy("group").agg(blocks(0).alias("rows"), blocks(1).alias("columns"))
+    row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in ("rows", "columns"))
+    rows, columns = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("rows", "columns"))
+    across = F.transform(columns, lambda other: F.xxhash64("group", row, other))
+    down = F.transform(rows, lambda other: F.xxhash64("group", other, column))
+    tiles = F.explode(F.when(F.col("side") == 0, across).otherwise(down))
+    return members.join(scratch.store(grids), "group").withColumn("tile", tiles)

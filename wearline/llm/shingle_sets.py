@@ -39,15 +39,16 @@ def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the sorted ``shingles`` as bytes."""
+    """Replace ``text`` by ``n_shingles`` and the sorted ``shingles`` as bytes."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, _SLICE_BYTES):
             sets = _sets(batch["text"], shingle_words)
-            columns = {"n_shingles": list(map(len, sets)), "shingles": list(map(bytes, sets))}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+            sized = batch.drop_columns("text").append_column("n_shingles", list(map(len, sets)))
+            yield sized.append_column("shingles", [own.tobytes() for own in sets])
 
-    return texts.mapInArrow(shingle, "doc_id long, n_shingles long, shingles binary")
+    schema = texts.drop("text").schema.toNullable()
+    return texts.mapInArrow(shingle, schema.add("n_shingles", "long").add("shingles", "binary"))
 
 
 def sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -91,7 +92,8 @@ def sets_are_similar(shingles: list[bytes], threshold: Fraction) -> np.ndarray:
     order = np.argsort(values)
     repeats = np.append(False, np.diff(values[order]) == 0)
     shared = repeats | np.roll(repeats, -1)
-    owner, column = np.repeat(np.arange(count), sizes)[order[shared]], np.cumsum(~repeats[shared]) - 1
+    owner = np.repeat(np.arange(count), sizes)[order[shared]]
+    column = np.cumsum(~repeats[shared]) - 1
     common, width = np.zeros((count, count), np.int64), _MATRIX_CELLS // count
     for first in range(0, column.max(initial=-1) + 1, width):
         part = slice(*np.searchsorted(column, [first, first + width]))
@@ -128,4 +130,5 @@ def linked_classes(members: DataFrame, compare: Callable[[list], np.ndarray]) ->
             yield pa.record_batch({"doc_ids": list(some)})
 
     grouped = members.toDF("group", "doc_id", "value").repartition("group")
-    return grouped.sortWithinPartitions("group", "doc_id").mapInArrow(as_rows, "doc_ids array<long>")
+    in_order = grouped.sortWithinPartitions("group", "doc_id")
+    return in_order.mapInArrow(as_rows, "doc_ids array<long>")
