@@ -56,7 +56,9 @@ def near_duplicates(
         homes = groups.groupBy("doc_id").agg(
             F.min("pivot").alias("least_pivot"), F.max("pivot").alias("greatest_pivot")
         )
-        sets = scratch.store(full_sets(texts.join(homes, "doc_id"), shingle_words))
+        # The candidates grow with the corpus, so they are never broadcast.
+        candidates = texts.join(homes.hint("shuffle_hash"), "doc_id")
+        sets = scratch.store(full_sets(candidates, shingle_words))
 
         def confirmed(tiles: DataFrame) -> DataFrame:
             classes = linked_classes(tiles.select("tile", "doc_id", "shingles"), similar)
@@ -103,7 +105,8 @@ def _remaining_tiles(
     """Tiles for the groups that span components, leaving out pairs within the largest one.
 
     Side 0 is the core and the largest component, and side 1 all that is outside that component.
-    The dense groups that different trees found around one component are handled as one.
+    So that a set does not travel once per tree, dense groups around one component are handled as
+    one, and so are small groups with one pivot.
     """
     labelled = scratch.store(
         groups.join(components, "doc_id", "left").withColumn(
@@ -123,7 +126,7 @@ def _remaining_tiles(
     sides = labelled.join(divided, "group").select(
         "doc_id",
         F.explode(own_sides).alias("side"),
-        F.when(F.col("dense"), F.col("largest")).otherwise(F.col("group")).alias("group"),
+        F.expr("xxhash64(dense, if(dense, largest, pivot))").alias("group"),
     )
     members = scratch.store(sides.distinct().join(sets, "doc_id"))
 
