@@ -75,7 +75,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, crowd: int = 16_384) ->
         replies = router.deliver(router.map_shards(anchors, search.find_shared_anchors, PARCELS))
         fragments = blocks.cogroup(replies.groupBy("shard")).applyInArrow(send, PARCELS)
         repeats = router.map_shards(fragments, search.find_repeats, PARCELS)
-        return stored(router.map_shards(repeats, _merge_spans, _SPANS))
+        return stored(router.map_shards(repeats, search.merge_spans, _SPANS))
 
 
 def bytes_outside(content: Column, spans: Column) -> Column:
@@ -171,51 +171,73 @@ class _Search:
         return self.router.pack(replies, reports["block"].to_numpy()[shared])
 
     def send_fragments(self, block: pa.Table, replies: pa.Table) -> pa.RecordBatch:
-        """Send the fragments of shared anchors to their shards.
+        """Send each different fragment of a shared anchor to its shard, once.
 
-        A crowded anchor's fragments go window by window, each to the shard of its own hash. Those
-        that a smaller id of the block also has are repeats already, and go without their bytes.
+        A crowded anchor's fragments go window by window, each to the shard of its own hash. Later
+        occurrences stay in the block's own shard, without their bytes. In a later document they
+        are repeats already, and in the same one they are an ``echo`` of the first, so far back.
         """
+        block = block.sort_by("doc_id")
         data, offsets = raw_bytes(block["text"])
         fragments = self._fragments(data, offsets)
         reply = pd.Index(replies["anchor"].to_numpy()).get_indexer(fragments.anchor)
         crowded = replies["crowded"].to_numpy()[reply[reply >= 0]]
-        fragments, doc_ids = fragments.take(reply >= 0), block["doc_id"].to_numpy()
-        own_block = block["block"][0].as_py()
-
-        content = self._content(data, fragments).dictionary_encode().indices.to_numpy()
-        is_copy = doc_ids[fragments.row] > _least_by(content, doc_ids[fragments.row])[content]
-        spread = self._single_windows(data, fragments.take(crowded & ~is_copy))
-        parts = fragments.take(~crowded & ~is_copy), spread, fragments.take(is_copy)
-        sent = _Fragments(*map(np.concatenate, zip(*parts)))
-        known = np.arange(len(sent.row)) >= len(sent.row) - is_copy.sum()
-        texts = [self._content(data, sent.take(~known)), pa.nulls(known.sum(), pa.binary())]
-        records = {
-            "content": pa.concat_arrays(texts),
-            "windows": sent.windows,
-            "doc_id": doc_ids[sent.row],
-            "start": sent.position - offsets[sent.row],
-            "block": np.full(len(known), own_block),
-        }
-        return self.router.pack(pa.table(records), np.where(known, own_block, sent.anchor >> 32))
+        fragments, own_block = fragments.take(reply >= 0), block["block"][0].as_py()
+
+        contents, numbers = self._content(data, fragments), np.arange(len(crowded))
+        kind = contents.dictionary_encode().indices.to_numpy()
+        original = fragments.take(_least_by(kind, numbers)[kind])
+        distance = fragments.position - original.position
+        records = pa.table(
+            {
+                "content": contents.take(pa.array(numbers, mask=distance > 0)),
+                "first": np.zeros_like(numbers),
+                "last": fragments.windows - 1,
+                "doc_id": block["doc_id"].to_numpy()[fragments.row],
+                "start": fragments.position - offsets[fragments.row],
+                "echo": np.where(original.row == fragments.row, distance, 0),
+                "block": np.full(len(numbers), own_block),
+            }
+        )
+        shards = np.where(distance > 0, own_block, fragments.anchor >> 32)
+        spread = crowded & (distance == 0)
+        windows, window_shards = self._single_windows(records.filter(spread))
+        sent = pa.concat_tables([records.filter(~spread), windows])
+        return self.router.pack(sent, np.concatenate([shards[~spread], window_shards]))
 
     def find_repeats(self, shard: int, fragments: pa.Table) -> pa.RecordBatch:
-        """The part of each fragment that a document of smaller id also has.
+        """Narrow each fragment to its ``first`` and ``last`` window that a smaller id also has.
 
-        All windows of a fragment overlap, so its repeated ones cover one unbroken run of bytes.
+        All windows of a fragment overlap, so those two cover all its repeated bytes and no others.
         """
-        doc_ids, starts = fragments["doc_id"].to_numpy(), fragments["start"].to_numpy()
-        first, last = np.zeros(len(starts), np.int64), fragments["windows"].to_numpy() - 1
         sent = np.flatnonzero(fragments["content"].is_valid().to_numpy())
         contents = fragments["content"].combine_chunks().drop_null().dictionary_encode()
-        content = contents.indices.to_numpy()
-        owners = _least_by(content, doc_ids[sent])
-        is_owner = doc_ids[sent] == owners[content]
-        repeated = self._repeated_windows(contents.dictionary, owners)
-        first[sent[is_owner]], last[sent[is_owner]] = repeated[:, content[is_owner]]
-        found = first <= last
-        spans = {"doc_id": doc_ids, "start": starts + first, "bytes": last - first + self.min_bytes}
-        return self.router.pack(pa.table(spans).filter(found), fragments["block"].to_numpy()[found])
+        content, doc_ids = contents.indices.to_numpy(), fragments["doc_id"].to_numpy()[sent]
+        owners = _least_by(content, doc_ids)
+        is_owner = doc_ids == owners[content]
+        repeated = self._repeated_windows(contents.dictionary, owners)[:, content[is_owner]]
+        bounds = np.array([fragments["first"], fragments["last"]])
+        bounds[:, sent[is_owner]] = bounds[0, sent[is_owner]] + repeated
+        places = {name: fragments[name] for name in ("doc_id", "start", "echo")}
+        repeats, found = places | {"first": bounds[0], "last": bounds[1]}, bounds[0] <= bounds[1]
+        blocks = fragments["block"].to_numpy()
+        return self.router.pack(pa.table(repeats).filter(found), blocks[found])
+
+    def merge_spans(self, block: int, repeats: pa.Table) -> pa.RecordBatch:
+        """Give each echo the repeats of its original, and join those that overlap or touch."""
+        document, doc_ids = pd.factorize(repeats["doc_id"].to_numpy())
+        start, echo = document << 32 | repeats["start"].to_numpy(), repeats["echo"].to_numpy()
+        original, _ = pd.factorize(start - echo)
+        first = _least_by(original, np.where(echo, self.min_bytes, repeats["first"]))[original]
+        last = -_least_by(original, -np.where(echo, -1, repeats["last"]))[original]
+        starts = np.sort((start + first)[first <= last])
+        ends = np.sort((start + last + self.min_bytes)[first <= last])
+        opens = starts > np.append(-1, ends[:-1])
+        starts, ends = starts[opens], ends[np.roll(opens, -1)]
+        within, firsts = [starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], run_starts(starts >> 32)
+        spans = pa.StructArray.from_arrays(within, ["start", "end"])
+        by_document = list_array(spans, np.append(firsts, len(starts)))
+        return pa.record_batch({"doc_id": doc_ids[starts[firsts] >> 32], "spans": by_document})
 
     def _repeated_windows(self, contents: pa.Array, owners: np.ndarray) -> np.ndarray:
         """Each content's first and last window that a content of a smaller owner also has."""
@@ -255,12 +277,16 @@ class _Search:
         windows = np.minimum(ends[run] - position, longest)
         return _Fragments(row[run], position, windows, anchors[run])
 
-    def _single_windows(self, data: np.ndarray, fragments: _Fragments) -> _Fragments:
-        position = ranges(fragments.position, fragments.windows)
-        content, offsets = raw_bytes(self._content(data, fragments))
-        hashes = _substring_hashes(content, self.min_bytes)[ranges(offsets[:-1], fragments.windows)]
-        row = np.repeat(fragments.row, fragments.windows)
-        return _Fragments(row, position, np.ones_like(position), self._addressed(hashes))
+    def _single_windows(self, records: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """A record for each window of these fragments, and the shard of that window's hash."""
+        data, offsets = raw_bytes(records["content"])
+        counts = records["last"].to_numpy() + 1
+        row, place = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+        position = offsets[row] + place
+        hashes = self._addressed(_substring_hashes(data, self.min_bytes)[position])
+        contents = self._content(data, _Fragments(row, position, np.ones_like(row), hashes))
+        rest = records.drop_columns(["content", "first", "last"]).take(row)
+        return pa.table([contents, place, place, *rest.columns], records.column_names), hashes >> 32
 
     def _addressed(self, hashes: np.ndarray) -> np.ndarray:
         mixed = mix(hashes)
@@ -294,15 +320,3 @@ def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     least = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, groups, values)
     return least
-
-
-def _merge_spans(block: int, repeats: pa.Table) -> pa.RecordBatch:
-    """Join each document's overlapping and touching repeats."""
-    document, doc_ids = pd.factorize(repeats["doc_id"].to_numpy())
-    starts = document << 32 | repeats["start"].to_numpy()
-    starts, ends = np.sort(starts), np.sort(starts + repeats["bytes"].to_numpy())
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
-    spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
-    per_document = offsets_of(np.bincount(starts >> 32))
-    return pa.record_batch({"doc_id": doc_ids, "spans": list_array(spans, per_document)})
