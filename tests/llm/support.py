@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "no\xa0break space\x1cor\x85line",
-    "nul\x00byte İstanbul ΟΔΟΣ é 漢字 🙂",
+    "nul\x00byte İstanbul ΟΔΟΣ e\u0301 漢字 🙂",
 ]
 
 # Names that the operators use for their own columns.

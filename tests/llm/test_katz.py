@@ -46,7 +46,9 @@ def brute_force(texts, order):
     def backoff(context):
         freed = 1 - sum(seen(context, word) for word in followers[context])
         unseen = {*followers[()], "unknown word"}.difference(followers[context])
-        return freed / sum(probability((*context[1:], word)) for word in unseen) if context else freed
+        if not context:
+            return freed
+        return freed / sum(probability((*context[1:], word)) for word in unseen)
 
     @cache
     def probability(gram):
@@ -111,7 +113,8 @@ def test_context_helps_on_a_long_unseen_text_but_not_on_its_reverse(spark, bigra
     baseline = by_id(unigram_scores(docs, bigrams), "n_known", "score")
 
     counts = Counter(gram for seed in range(100) for gram in grams_of(chained(seed, 200), 1))
-    seen, total = [counts[gram] for gram in grams_of(text, 1)], counts.total() + (len(counts) + 1) / 2
+    seen = [counts[gram] for gram in grams_of(text, 1)]
+    total = counts.total() + (len(counts) + 1) / 2
     expected = sum(map(bool, seen)), sum(math.log10((count + 0.5) / total) for count in seen)
     assert baseline == dict.fromkeys([0, 1], pytest.approx(expected))
     assert scores[1] < expected[1] < scores[0]

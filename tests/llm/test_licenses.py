@@ -37,10 +37,10 @@ def test_containment_matches_brute_force_for_edited_passages(spark):
             words[at : at + rng.randrange(2)] = ["edited"] * rng.randrange(2)
         texts.append(" ".join([prose(seed, rng.randrange(400)), "x x", *words, "x x"]))
 
-    expected = {}
+    expected, sets = {}, {name: shingles(text) for name, text in templates}
     for doc_id, text in enumerate(texts):
         passage = shingles(text.split("x x")[1])
-        shares = {name: len(passage & shingles(own)) / len(shingles(own)) for name, own in templates}
+        shares = {name: len(passage & own) / len(own) for name, own in sets.items()}
         expected[doc_id] = [(name, share) for name, share in shares.items() if share >= 0.8]
     found = by_id(scan_licenses(corpus(spark, texts), templates), "matches")
     assert {doc_id: [match[:2] for match in own] for doc_id, own in found.items()} == expected

@@ -75,8 +75,8 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
 @pytest.mark.usefixtures("sharded")
 def test_sequences_hold_every_token_once_and_only_long_documents_are_cut(spark, codec):
     library, capacity = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), 128
-    texts = [*ODD_TEXTS, *("a " * n for n in (126, 127, 128, 255)), prose(0, 20_000), *["hot"] * 200]
-    texts += [prose(seed, seed % 50) for seed in range(200)]
+    texts = [*ODD_TEXTS, *("a " * n for n in (126, 127, 128, 255)), prose(0, 20_000)]
+    texts += ["hot"] * 200 + [prose(seed, seed % 50) for seed in range(200)]
     packed = pack_pieces(cut_pieces(corpus(spark, texts), codec, capacity), capacity)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
 

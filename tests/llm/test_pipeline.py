@@ -21,8 +21,9 @@ FINAL = CLEAN | QUOTING | {93: f"{prose(93, 90)}()"}
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    pairs = [*(CLEAN | REJECTED | COPY | NEAR_COPY | QUOTING).items(), (5, CLEAN[5]), (None, PASSAGE)]
-    rows = [{"doc_id": i, "text": text, "lang": "xx", "n_chars": len(text or "")} for i, text in pairs]
+    texts = CLEAN | REJECTED | COPY | NEAR_COPY | QUOTING
+    pairs = [*texts.items(), (5, CLEAN[5]), (None, PASSAGE)]
+    rows = [{"doc_id": i, "text": t, "lang": "xx", "n_chars": len(t or "")} for i, t in pairs]
     rows[0] |= {"lang": None, "n_chars": None}
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     labels = [{"doc_id": i, "quality": int(i in CLEAN)} for i in [*range(35), *range(50, 77)]]

@@ -114,5 +114,6 @@ def test_the_classifier_is_right_on_held_out_documents(spark, sample_dir, qualit
 
 def test_licenses_are_found_in_just_the_documents_with_a_notice(spark, sample_dir, texts):
     found = by_id(queries.license_findings(spark, sample_dir), "n_matches")
-    notices = {i: bool(re.search("[Ll]icensed? |License\\.|rights", text)) for i, text in texts.items()}
+    wording = re.compile(r"[Ll]icensed? |License\.|rights")
+    notices = {i: bool(wording.search(text)) for i, text in texts.items()}
     assert {doc_id: count > 0 for doc_id, count in found.items()} == notices

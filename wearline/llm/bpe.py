@@ -33,7 +33,9 @@ _SPACELESS_NORMALISERS = [
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _SLICE_BYTES = 2 << 20
+# A task keeps the ids of this many chunks, of up to this length, from slice to slice.
 _REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_BYTES = 63
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,7 +58,7 @@ class BytePairCodec:
         specials = [*map(regex.escape, sorted(self._specials, key=len, reverse=True)), "(?!)"]
         self._special = regex.compile(f"({'|'.join(specials)})")
         # Below the combining marks, every Unicode version agrees and NFC changes nothing.
-        self._beyond_latin = regex.compile("|".join([r"[^\x00-˿]", *specials]))
+        self._beyond_latin = regex.compile("|".join([r"[^\x00-\u02FF]", *specials]))
 
         shifted = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         self._byte_of = {256 + place: byte for place, byte in enumerate(shifted)}
@@ -84,7 +86,8 @@ class BytePairCodec:
             new = np.flatnonzero(np.equal(encoded, None))
             encoded[new] = self._encode_chunks(different[new])
             if len(known) < _REMEMBERED_CHUNKS:
-                known.update(item for item in zip(different[new], encoded[new]) if len(item[0]) < 64)
+                fresh = zip(different[new], encoded[new])
+                known.update(item for item in fresh if len(item[0]) <= _REMEMBERED_BYTES)
             ids, offsets = raw_bytes(pa.array(encoded, pa.binary()).take(chunks.indices))
             yield batch, ids.view("<i4"), offsets[np.searchsorted(cuts, text_offsets)] // 4
 

@@ -237,7 +237,8 @@ def _log_probabilities(
             unseen = grams.filter(~done)
             context, ending = split_grams(unseen["gram"], order)
             carried = {"doc_id": unseen["doc_id"], "count": times[~done], "weight": weight[~done]}
-            asked = pack_by_gram(model.router, pa.table(carried | {"gram": context, "next": ending}))
+            carried |= {"gram": context, "next": ending}
+            asked = pack_by_gram(model.router, pa.table(carried))
             yield asked.append_column("done", pa.repeat(False, len(asked)))
 
     def back_off(unseen: pa.Table, rows: pa.Table) -> Iterator[pa.RecordBatch]:

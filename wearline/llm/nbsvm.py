@@ -132,7 +132,8 @@ def _shapes(words: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> np.ndarr
     data, offsets = raw_bytes(words)
     repeats = hashes == np.roll(hashes, 1)
     repeats[offsets_of(counts)[:-1][counts > 0]] = False
-    return mix((kind[data[offsets[:-1]]] << 9 | kind[data[offsets[1:] - 1]] << 1 | repeats) + GOLDEN)
+    opening, closing = kind[data[offsets[:-1]]], kind[data[offsets[1:] - 1]]
+    return mix((opening << 9 | closing << 1 | repeats) + GOLDEN)
 
 
 def _shares(rows: np.ndarray) -> np.ndarray:

@@ -104,7 +104,7 @@ class GramTable:
         use: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
         schema: str = PARCELS,
     ) -> DataFrame:
-        """Call ``use`` with loads of records and their rows of the table, null where it has none."""
+        """Call ``use`` with loads of records and their rows here, null where there is none."""
 
         def work(shard: int, loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
             rows = self.read(shard)

@@ -56,13 +56,15 @@ WITH contents AS (
 )
 SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (gone) AS n_removed,
     count(*) FILTER (opens) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), '')))
+        AS kept_sha256
 FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
 """
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS first,
+    SELECT page_id, coalesce(html, '') AS payload,
+        min(page_id) OVER (PARTITION BY payload) AS first,
         CAST(CAST(unhex(sha1(payload)) AS BIT) AS VARCHAR) AS bits
     FROM pages
 )
