@@ -62,11 +62,16 @@ class IntervalModel:
     def fit(
         cls, labelled: DataFrame, coverage: float = 0.9, settings: TreeSettings = STUDY_TREES
     ) -> "IntervalModel":
-        """Fit and calibrate. A fleet too small to divide serves for both."""
-        calibrates = F.pmod(F.xxhash64("engine_id"), F.lit(_ENGINES_PER_CALIBRATION_ENGINE)) == 0
+        """Fit to some engines and calibrate on the others.
+
+        The first engine always fits and the last always calibrates. A lone engine leaves nothing
+        to calibrate on, so every interval is then the label's whole range.
+        """
+        engine = F.col("engine_id")
+        first, last = labelled.agg(F.min(engine), F.max(engine)).first()
+        is_drawn = F.pmod(F.xxhash64(engine), F.lit(_ENGINES_PER_CALIBRATION_ENGINE)) == 0
+        calibrates = (engine != first) & (is_drawn | (engine == last))
         fitting, calibration = labelled.where(~calibrates), labelled.where(calibrates)
-        if fitting.isEmpty() or calibration.isEmpty():
-            fitting = calibration = labelled
         trees = fit_trees(fitting, settings)
         return cls(trees, _margins(_estimate(trees, calibration), coverage))
 

@@ -30,17 +30,16 @@ _MODEL_CLASSES = {
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Gradient boosting settings. ``features_per_split`` is an MLlib feature subset strategy."""
+    """Gradient boosting settings. Every split chooses among all features."""
 
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.05
-    features_per_split: str = "sqrt"
     seed: int = 42
 
 
 # Fewer and larger steps, for studies that compare or explain models rather than ship one.
-STUDY_TREES = TreeSettings(trees=15, learning_rate=0.2, features_per_split="onethird")
+STUDY_TREES = TreeSettings(trees=15, learning_rate=0.2)
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def fit_trees(
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        featureSubsetStrategy=settings.features_per_split,
+        featureSubsetStrategy="all",
         seed=settings.seed,
     )
     scaling = scaling or Scaling.fit(labelled, FEATURE_COLUMNS)
