@@ -3,8 +3,8 @@ import os
 import pytest
 
 from tests.awkward_fleet import awkward_tables
-from tests.support import CLUSTER_SIZED, session_settings, write_tables
-from wearline.session import build_session
+from tests.support import CLUSTER_SIZED, write_tables
+from wearline.session import build_session, session_settings
 from wearline.sources.warehouse import Warehouse
 
 

@@ -3,8 +3,9 @@
 import io
 import warnings
 import zipfile
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wearline.schema import CHANNELS, RAW, as_struct
-from wearline.session import BLOCK_CYCLES, BROADCAST_ROWS, SMALL_TABLE_BYTES
+from wearline.session import BLOCK_CYCLES, BROADCAST_ROWS, PARTITION_CYCLES, PARTITION_ENGINES
 from wearline.sources.dataset import SCHEMAS
 
 NAN = float("nan")
@@ -24,7 +25,8 @@ INF = float("inf")
 CLUSTER_SIZED = {
     BLOCK_CYCLES: "8",
     BROADCAST_ROWS: "0",
-    SMALL_TABLE_BYTES: "0",
+    PARTITION_ENGINES: "4",
+    PARTITION_CYCLES: "256",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
@@ -79,6 +81,10 @@ def write_tables(folder, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
@@ -110,18 +116,3 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in sorted order."""
     chosen = rows.select(*columns or rows.columns)
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
-
-
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

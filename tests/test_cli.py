@@ -4,7 +4,8 @@ import pytest
 
 from tests.support import telemetry_line, tuples, zipped
 from wearline.cli import main
-from wearline.schema import LIMITS, PREDICTIONS, RUN_LOG
+from wearline.schema import LIMITS, OFFSETS, PREDICTIONS, RAW, RUN_LOG
+from wearline.sources.dataset import STAGED_ROWS
 
 
 def _history(engine, life, observed):
@@ -30,13 +31,13 @@ def deliveries(tmp_path):
 
 def test_a_gated_run_passes_on_clean_data(warehouse, deliveries, capsys):
     root = warehouse.root.path
-    assert main(["offsets", root, deliveries, "--dataset", "a"]) == 0
     options = ["--dataset", "a", "--train-rows", "800", "800", "--trees", "2", "--retries", "0"]
     for _ in range(2):
         assert main(["daily", root, deliveries, "monday", *options]) == 0
 
     (run,) = warehouse.read(RUN_LOG.name).collect()
     assert (run.status, run.rows_ingested, run.rows_failed_validation) == ("success", 1100, 0)
+    assert run.model_mae > 0
     assert run.transform_runtime_s > 0 and '"validation_passed":true' in run.notes
 
     assert main(["score", root, "--version", "baseline_mean"]) == 0
@@ -60,6 +61,14 @@ def test_tasks_run_alone_and_a_failed_check_sets_the_exit_status(
     assert main(["validate", root, "--train-rows", "1", "9999"]) == 1
     assert main(["validate", root, "--report-only"]) == 0
     assert main(["compact", root, LIMITS]) == 0
+    assert main(["offsets", root, deliveries, "--dataset", "a"]) == 0
+    assert tuples(warehouse.read(OFFSETS)) == [(1, 30), (2, 50)]
+
+
+def test_an_import_with_null_repeated_or_overlong_keys_is_refused(warehouse, awkward_dir, caplog):
+    staged = f"{awkward_dir}/{STAGED_ROWS}.parquet"
+    assert main(["import", warehouse.root.path, RAW.name, staged]) == 1
+    assert "repeat a key" in caplog.text and warehouse.read(RAW.name).isEmpty()
 
 
 def test_a_mistyped_warehouse_is_reported_not_created(spark, tmp_path, caplog):

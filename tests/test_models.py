@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, reading, readings_of, run_sql, tuples
 from wearline.models.baseline import Baseline, leave_one_engine_out
+from wearline.models.intervals import IntervalModel
 from wearline.models.store import ModelStore, UnknownModelVersion
 from wearline.models.supervised import TreeSettings, fit_failure_classifier, fit_ridge, fit_trees
 from wearline.models.tuning import tune_depth
@@ -90,6 +91,16 @@ def test_rows_without_any_signal_give_constant_models(spark, label, fails_soon):
     assert fit_ridge(varying).fitted.intercept == pytest.approx(14.5)
 
 
+@pytest.mark.parametrize("engines", [1, 2])
+def test_intervals_are_never_calibrated_on_a_fitted_engine(spark, engines):
+    rows = [reading(engine, at, s2=1.0 * at) for engine in range(engines) for at in range(9)]
+    fleet_rows = labelled_train_features(readings_of(spark, rows)).checkpoint()
+    model = IntervalModel.fit(fleet_rows, settings=FEW_TREES)
+    assert model.trees.scaling.row_count == 9
+    intervals = set(tuples(model.predict(fleet_rows), "lower_rul", "upper_rul"))
+    assert (intervals == {(0, 125)}) == (engines == 1)
+
+
 def test_fitting_to_no_rows_fails_clearly(labelled):
     with pytest.raises(ValueError, match="no train readings"):
         fit_trees(labelled.limit(0))

@@ -4,12 +4,11 @@ import re
 
 import pytest
 
-from tests.support import session_settings
 from wearline.operators.degradation import sensor_trends
 from wearline.operators.features import features_with_labels, rolling_features
 from wearline.operators.labels import build_labels
 from wearline.operators.selection import engine_history, last_rows
-from wearline.session import BROADCAST_ROWS
+from wearline.session import BROADCAST_ROWS, session_settings
 from wearline.sources.dataset import read_readings
 
 

@@ -8,7 +8,8 @@ from wearline.session import shared_folder
 
 def _session(master, configured=None):
     session = Mock()
-    session.conf.get.return_value = configured
+    settings = {"spark.checkpoint.dir": configured, "spark.sql.warehouse.dir": "file:/tables/"}
+    session.conf.get.side_effect = settings.get
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
@@ -20,8 +21,7 @@ def test_the_configured_folder_is_used():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
 
-def test_only_a_local_session_may_fall_back_to_a_temporary_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    assert shared_folder(_session("local[2]")).startswith(str(tmp_path))
+def test_only_a_local_session_may_fall_back_to_its_warehouse_folder():
+    assert shared_folder(_session("local[2]")) == "file:/tables/wearline-work"
     with pytest.raises(WearlineError, match="spark.checkpoint.dir"):
         shared_folder(_session("yarn"))

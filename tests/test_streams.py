@@ -22,9 +22,10 @@ from wearline.schema import (
     PREDICTION_KEY,
     PREDICTIONS,
     RAW,
+    STAGED_FEED,
     TREES_VERSION,
 )
-from wearline.sources.dataset import working_copy
+from wearline.sources.dataset import STAGED_ROWS, working_copy
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.features import CURRENT_FEATURES
 from wearline.streaming.ingest import ingest_folder
@@ -34,7 +35,7 @@ from wearline.streaming.predictions import (
     LATEST_SCORES,
     raise_low_life_alerts,
 )
-from wearline.streaming.quality import HOURLY_QUALITY
+from wearline.streaming.quality import HOURLY_QUALITY, monitor_quality
 from wearline.streaming.running import replay
 from wearline.streaming.scoring import score_readings
 
@@ -46,8 +47,8 @@ class CrashesAfterWrite(Warehouse):
         super().__init__(warehouse.spark, warehouse.root.path)
         self.table = table
 
-    def _publish(self, table, base, parts, token=None):
-        super()._publish(table, base, parts, token)
+    def _publish(self, table, changed):
+        super()._publish(table, changed)
         if table == self.table:
             raise OSError("crashed on purpose")
 
@@ -115,6 +116,15 @@ def test_streamed_tree_scores_beat_the_baseline_by_a_fifth(spark, sample_dir):
     assert errors["pred_rul"] <= 0.8 * errors["baseline_rul"]
 
 
+def test_a_row_that_is_repeated_in_a_later_batch_counts_once(spark, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    for row_ids in ([0, 1], [5000], [0, 2, 2]):
+        rows = [{"row_id": number, "staged_at": moment(minutes=number)} for number in row_ids]
+        rows_of(spark, STAGED_ROWS, rows).write.parquet(landing, mode="append")
+        monitor_quality(warehouse, spark.readStream.schema(STAGED_FEED.schema).parquet(landing))
+    assert tuples(warehouse.read(HOURLY_QUALITY), "row_count") == [(1,), (3,)]
+
+
 def test_an_alert_is_moved_and_withdrawn_as_predictions_change(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
 

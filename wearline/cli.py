@@ -13,14 +13,27 @@ from wearline.plans import ingest
 from wearline.plans.daily import TASKS, DailyRun, RunSettings
 from wearline.plans.dashboard import refresh_dashboard
 from wearline.plans.marts import build_marts
-from wearline.plans.scoring import publish_predictions, score_split
-from wearline.plans.tables import compact_table, create_tables
+from wearline.plans.publishing import publish_tables
+from wearline.plans.scoring import score_split
+from wearline.plans.tables import create_tables
 from wearline.plans.training import train_models
 from wearline.plans.validation import validate_readings
 from wearline.queries import catalogue
-from wearline.schema import ARCHIVE_FEED, PREDICTIONS, RAW, STAGED_FEED, TEST, TREES_VERSION
+from wearline.schema import (
+    ARCHIVE_FEED,
+    DECLARED,
+    LIMITS,
+    OFFSETS,
+    PREDICTIONS,
+    RAW,
+    RUN_LOG,
+    STAGED_FEED,
+    TEST,
+    TREES_VERSION,
+    as_struct,
+)
 from wearline.session import build_session
-from wearline.sources.archives import read_archive_folder, unpack_offset_files
+from wearline.sources.archives import read_archive_folder
 from wearline.sources.database import Database
 from wearline.sources.dataset import SCHEMAS
 from wearline.sources.offsets import read_offset_folder
@@ -54,15 +67,19 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """replace a table, such as the sensor limits, with a copy of Parquet data"""
-    rows = spark.read.schema(SCHEMAS[options.table]).parquet(options.path)
-    _created(spark, options).overwrite(options.table, rows)
+    """append Parquet data to a table, unless a row breaks one of the table's constraints"""
+    warehouse, rows = _created(spark, options), spark.read.parquet(options.path)
+    if options.table in DECLARED:
+        warehouse.append(options.table, rows)
+    else:
+        warehouse.overwrite(options.table, rows.to(as_struct(SCHEMAS[options.table])))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """run or resume the daily job"""
     settings = RunSettings(
         dataset=options.dataset,
+        train_and_score=not options.load_only,
         stop_on_failed_checks=not options.report_only,
         retries=options.retries,
         retry_delay_s=options.retry_delay,
@@ -76,7 +93,11 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """parse a folder of zip files into a staging CSV, and print its path"""
     archives = read_archive_folder(spark, options.archives)
-    print(ingest.extract_archives(_created(spark, options), archives, options.dataset))
+    warehouse = _created(spark, options)
+    path = ingest.extract_archives(warehouse, archives, options.dataset)
+    if options.dataset is None:
+        ingest.warn_of_mixed_fleets(warehouse, path)
+    print(path)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,12 +112,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _offsets(spark: SparkSession, options: argparse.Namespace) -> None:
-    """merge a folder's end-of-life files, loose or zipped, into the offsets table"""
-    choice = (options.dataset, options.first_engine)
-    loose = read_offset_folder(spark, options.path, *choice)
-    zipped = unpack_offset_files(read_archive_folder(spark, options.path), *choice)
-    winners = ingest.load_offsets(_created(spark, options), loose.unionByName(zipped))
-    print(f"{winners.count()} offsets loaded")
+    """merge a folder's end-of-life files, zipped and then loose, into the offsets table"""
+    warehouse, archives = _created(spark, options), read_archive_folder(spark, options.path)
+    zipped = ingest.load_archived_offsets(warehouse, archives, options.dataset)
+    files = read_offset_folder(spark, options.path, options.dataset or "*", options.first_engine)
+    loose = ingest.load_offsets(warehouse, files)
+    print(f"{zipped.count()} zipped and {loose.count()} loose offsets loaded")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,16 +149,16 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """copy the predictions to the database in spark.wearline.jdbcUrl"""
-    predictions = _existing(spark, options).read(PREDICTIONS.name)
-    publish_predictions(predictions, Database.configured(spark))
+    """copy the predictions and the run log to the database in spark.wearline.jdbcUrl"""
+    warehouse = _existing(spark, options)
+    predictions, runs = warehouse.read(PREDICTIONS.name), warehouse.read(RUN_LOG.name)
+    publish_tables(predictions, runs, Database.configured(spark))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """rewrite a table ordered by engine, and print the paths that it no longer uses"""
+    """rewrite a table that many appends have left in small files"""
     warehouse = _existing(spark, options)
-    compact_table(warehouse, options.table)
-    print(*warehouse.superseded_paths(options.table), sep="\n")
+    warehouse.overwrite(options.table, warehouse.read(options.table))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     daily = command(_daily, "warehouse", "archives", "name")
-    daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
+    daily.add_argument("--tasks", nargs="+", choices=TASKS)
+    daily.add_argument("--load-only", action="store_true", help="neither train nor score")
     daily.add_argument("--retries", type=int, default=RunSettings.retries)
     daily.add_argument("--retry-delay", type=float, default=RunSettings.retry_delay_s)
     extract = command(_extract, "warehouse", "archives")
@@ -180,7 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     offsets.add_argument("--first-engine", type=int, default=1)
     command(_ingest, "warehouse", "path")
     table_import = command(_import, "warehouse")
-    table_import.add_argument("table", choices=SCHEMAS)
+    table_import.add_argument(
+        "table", choices=[*DECLARED, LIMITS, OFFSETS], help="the last two are replaced"
+    )
     table_import.add_argument("path")
     command(_dashboard, "warehouse")
     command(_publish, "warehouse")
@@ -191,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
 
     for each in (daily, extract, offsets):
-        each.add_argument("--dataset", default="*", help="the * of train_*.txt and the like")
+        each.add_argument("--dataset", help="the D of train_D.txt and the like; by default all")
     for each in (daily, validate, transform):
         each.add_argument("--report-only", action="store_true", help="go on if checks fail")
     for each in (daily, validate):

@@ -29,8 +29,11 @@ _ONSET_MARGIN = 0.000001
 
 def sensor_trends(readings: DataFrame, sensors: Sequence[str] = TREND_SENSORS) -> DataFrame:
     """The feature table's longest rolling mean of a few sensors, for every reading."""
-    means = [mean_name(sensor, max(FRAMES)) for sensor in sensors]
-    return rolling_features(readings, sensors).select(*KEY, *means)
+    return trends_in(rolling_features(readings, sensors), sensors)
+
+
+def trends_in(features: DataFrame, sensors: Sequence[str] = TREND_SENSORS) -> DataFrame:
+    return features.select(*KEY, *(mean_name(sensor, max(FRAMES)) for sensor in sensors))
 
 
 def fleet_curve(readings: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS) -> DataFrame:

@@ -11,9 +11,9 @@ from wearline.operators.blocks import block_number
 from wearline.operators.joins import join_lookup
 from wearline.operators.labels import known_truth
 from wearline.operators.predictions import counted_predictions
-from wearline.operators.selection import for_version
+from wearline.operators.selection import for_split, for_version
 from wearline.operators.sketches import approx_quantiles
-from wearline.schema import BASELINE_VERSION, KEY
+from wearline.schema import BASELINE_VERSION, KEY, RUL_CAP, TEST
 from wearline.session import checkpointed
 
 # A model must beat the baseline's mean absolute error by this many percent.
@@ -76,23 +76,26 @@ def error_quantiles(pairs: DataFrame) -> DataFrame:
 def prognostic_horizons(pairs: DataFrame, tolerance: float = 15.0) -> DataFrame:
     """Per version and engine, from where on every prediction stays within ``tolerance`` cycles.
 
-    ``horizon_rul`` is the true life left at that ``settled_cycle``: the warning that a planner
-    could rely on. Both are null if even the last prediction is off by more.
+    ``horizon_rul`` is the uncapped life left at that ``settled_cycle``: the warning that a planner
+    could rely on. Both are null if even the last prediction is off by more, and if the engine is
+    not ``assessable``: without a pair below the cap, always predicting the cap would be perfect.
     """
     group = ["model_version", "engine_id"]
-    pairs = checkpointed(pairs.select(*group, "cycle", "true_rul", "abs_error"))
+    pairs = checkpointed(pairs.select(*group, "cycle", "uncapped_rul", "abs_error"))
     miss = F.when(F.col("abs_error") > tolerance, F.col("cycle"))
-    last_misses = pairs.groupBy(*group).agg(F.max(miss).alias("last_miss"))
+    engines = pairs.groupBy(*group).agg(
+        F.max(miss).alias("last_miss"), (F.min("uncapped_rul") < RUL_CAP).alias("assessable")
+    )
     is_settled = F.col("last_miss").isNull() | (F.col("cycle") > F.col("last_miss"))
-    settled = F.when(is_settled, F.col("cycle"))
+    settled = F.when(F.col("assessable") & is_settled, F.col("cycle"))
     return (
-        join_lookup(pairs, last_misses, group, spread_by=block_number(pairs))
-        .groupBy(*group)
+        join_lookup(pairs, engines, group, spread_by=block_number(pairs))
+        .groupBy(*group, "assessable")
         .agg(
             F.count("*").alias("pair_count"),
             F.count(settled).alias("settled_pairs"),
             F.min(settled).alias("settled_cycle"),
-            F.min_by("true_rul", settled).alias("horizon_rul"),
+            F.min_by("uncapped_rul", settled).alias("horizon_rul"),
         )
     )
 
@@ -121,7 +124,8 @@ def against_baseline(
 
 def _last_cycle_predictions(predictions: DataFrame, ends: DataFrame) -> DataFrame:
     known = ends.where(F.col("rul_offset").isNotNull()).withColumnRenamed("max_cycle", "cycle")
-    return counted_predictions(predictions).join(known, KEY)
+    at_ends = join_lookup(for_split(predictions, TEST), known, KEY, spread_by=F.col("id"))
+    return counted_predictions(at_ends)
 
 
 def last_cycle_errors(predictions: DataFrame, ends: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.values import finite
-from wearline.operators.blocks import BLOCK, BLOCK_KEY, BORROWED, Lookback, along_block
+from wearline.operators.blocks import (
+    BLOCK,
+    BLOCK_KEY,
+    BORROWED,
+    Lookback,
+    along_block,
+    join_series,
+)
 from wearline.operators.joins import broadcast_if_small
 from wearline.operators.labels import LABEL_COLUMNS, with_labels_by_block
 from wearline.operators.selection import for_split
@@ -16,6 +23,7 @@ from wearline.schema import (
     FRAMES,
     INFORMATIVE_SENSORS,
     KEY,
+    SERIES,
     TRAIN,
     WHOLE_HISTORY,
     Frame,
@@ -70,10 +78,10 @@ def features_with_labels(readings: DataFrame) -> DataFrame:
 def reached_features(readings: DataFrame, changed: DataFrame) -> DataFrame:
     """The feature rows that the ``changed`` keys reach: their own, and the next ``REACH``.
 
-    ``readings`` already hold the changes, and ``changed`` lists each key once. Only the blocks
-    that hold or borrow a changed row are shuffled.
+    ``readings`` already hold the changes, and ``changed`` lists each key once. Only the changed
+    series are examined, and only the blocks that hold or borrow a changed row are shuffled.
     """
-    staged = stage_readings(readings)
+    staged = join_series(stage_readings(readings), changed.select(*SERIES).distinct())
     lookback = Lookback.plan(staged, REACH)
     marks = broadcast_if_small(
         lookback.extend(changed.select(*KEY)).select(*KEY, BLOCK, F.lit(1).alias("_changed"))

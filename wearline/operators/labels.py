@@ -45,6 +45,7 @@ def label_changes(labels: DataFrame, loaded: DataFrame, cap: int = RUL_CAP) -> D
 
     A stored row is updated when its series' ``max_cycle`` grows. ``loaded`` lists each key once.
     """
+    labels = join_series(labels, loaded.select(*SERIES).distinct())
     ends = (
         max_cycles(loaded)
         .join(max_cycles(labels).withColumnRenamed("max_cycle", "stored_end"), SERIES, "left")
@@ -91,6 +92,6 @@ def build_truth(readings: DataFrame, offsets: DataFrame, cap: int = RUL_CAP) ->
 
 
 def known_truth(readings: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The keys and ``true_rul`` of the test readings whose engine has an offset."""
+    """The capped and uncapped life of the test readings whose engine has an offset."""
     truth = build_truth(readings, offsets)
-    return truth.where(F.col("rul_offset").isNotNull()).select(*KEY, "true_rul")
+    return truth.where(F.col("rul_offset").isNotNull()).select(*KEY, "true_rul", "uncapped_rul")

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.degradation import sensor_trends
+from wearline.operators.degradation import sensor_trends, trends_in
 from wearline.operators.evaluation import predicted_against_true
 from wearline.operators.runs import mae_history, run_health, transform_runtimes
+from wearline.plans.marts import is_current
 from wearline.plans.tables import stored_offsets
-from wearline.schema import OFFSETS, PREDICTIONS, RAW, RUN_LOG
+from wearline.schema import FEATURES, OFFSETS, PREDICTIONS, RAW, RUN_LOG
 from wearline.session import run_together
 from wearline.sources.warehouse import Warehouse
 
@@ -40,6 +41,8 @@ PANELS = (
 
 
 def _refresh_panel(warehouse: Warehouse, panel: Panel) -> DataFrame:
+    if panel.compute is sensor_trends and is_current(warehouse, FEATURES.name):
+        panel = panel._replace(compute=trends_in, inputs=[FEATURES.name])
     inputs = (
         stored_offsets(warehouse) if table == OFFSETS else warehouse.read(table)
         for table in panel.inputs

@@ -27,11 +27,14 @@ def lookup_latency(
 ) -> DataFrame:
     """Time the same history lookups on the table as it is, and as laid out under ``path``.
 
-    Each lookup fetches the last ``cycles`` of one series, picked by hash. Returns one row per
-    layout, or none for an empty table.
+    Each lookup fetches the last ``cycles`` of one series: the longest, and others picked by
+    hash. Returns one row per layout, or none for an empty table.
     """
     clustered = ClusteredTable.write(readings, path, "dataset_split")
-    targets = max_cycles(readings).orderBy(F.xxhash64(*SERIES)).limit(lookups).collect()
+    ends = max_cycles(readings)
+    longest = ends.orderBy(F.desc("max_cycle"), *SERIES).take(1)
+    others = ends.orderBy(F.xxhash64(*SERIES)).take(lookups)
+    targets = list(dict.fromkeys([*longest, *others]))[:lookups]
     slices = {split: clustered.read_slice(split) for _, split, _ in targets}
     layouts = {"load_order": dict.fromkeys(slices, readings), "clustered": slices}
 
@@ -39,9 +42,9 @@ def lookup_latency(
     for engine_id, split, end in targets:
         for layout, tables in layouts.items():
             history = engine_history(tables[split], engine_id, split, end - cycles + 1, end)
-            # Fetching the short history once also warms up the code that is timed next.
-            rows[layout] += len(history.collect())
-            times[layout].append(_milliseconds(history))
+            rows[layout] += history.count()
+            # The first pass warms up the code.
+            times[layout].append(min(_milliseconds(history) for _ in range(2)))
 
     return small_table(
         readings.sparkSession,

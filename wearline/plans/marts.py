@@ -12,7 +12,7 @@ from wearline.operators.labels import build_labels, label_changes
 from wearline.operators.reshape import small_table
 from wearline.operators.suites import mart_suite
 from wearline.plans.validation import ChecksFailed, failed_checks
-from wearline.schema import FEATURES, KEY, LABELS, RAW, STAGING_VIEW
+from wearline.schema import FEATURES, KEY, LABELS, RAW, SERIES, STAGING_VIEW
 from wearline.session import checkpointed, run_together
 from wearline.sources.warehouse import Warehouse
 
@@ -20,23 +20,29 @@ MART_TESTS = "mart_tests"
 MART_BUILDS = "mart_builds"
 
 
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("created_at", F.current_timestamp())
-
-
 def register_staging_view(readings: DataFrame) -> DataFrame:
     """Make the cleaned readings available to SQL as ``stg_sensor_readings``, and read that view."""
     stage_readings(readings).createOrReplaceTempView(STAGING_VIEW)
     return readings.sparkSession.table(STAGING_VIEW)
 
 
-def rebuild_features(warehouse: Warehouse, token: str | None = None) -> DataFrame:
-    features = rolling_features(warehouse.read(RAW.name))
-    return warehouse.overwrite(FEATURES.name, _stamped(features), token)
+def _built_from(warehouse: Warehouse) -> str:
+    return f"built from version {warehouse.version(RAW.name)} of the readings"
+
+
+def is_current(warehouse: Warehouse, mart: str) -> bool:
+    """Whether a mart is an untouched rebuild from the present readings."""
+    return warehouse.has_applied(mart, _built_from(warehouse))
+
+
+def rebuild_features(warehouse: Warehouse) -> DataFrame:
+    token = _built_from(warehouse)
+    return warehouse.overwrite(FEATURES.name, rolling_features(warehouse.read(RAW.name)), token)
 
 
-def rebuild_labels(warehouse: Warehouse, token: str | None = None) -> DataFrame:
-    return warehouse.overwrite(LABELS.name, _stamped(build_labels(warehouse.read(RAW.name))), token)
+def rebuild_labels(warehouse: Warehouse) -> DataFrame:
+    token = _built_from(warehouse)
+    return warehouse.overwrite(LABELS.name, build_labels(warehouse.read(RAW.name)), token)
 
 
 _REBUILDS = {FEATURES.name: rebuild_features, LABELS.name: rebuild_labels}
@@ -59,19 +65,18 @@ class MartBuild:
 
 
 def build_marts(
-    warehouse: Warehouse, fail_on_error: bool = False, run_name: str | None = None
+    warehouse: Warehouse, fail_on_error: bool = False, keep_current: bool = False
 ) -> MartBuild:
     """Rebuild both tables, test what was written, and record the build's outcome and runtime.
 
-    A repeat under the same ``run_name`` keeps a table that it already built from these readings.
+    With ``keep_current``, a table that was already built from these readings stays.
     """
     started = time.monotonic()
     readings = warehouse.read(RAW.name)
     staged = register_staging_view(readings)
-    token = run_name and f"{run_name} from version {warehouse.version(RAW.name)}"
     for table, rebuild in _REBUILDS.items():
-        if not (token and warehouse.has_applied(table, token)):
-            rebuild(warehouse, token)
+        if not (keep_current and is_current(warehouse, table)):
+            rebuild(warehouse)
 
     tests = mart_suite(readings, staged, warehouse.read(FEATURES.name), warehouse.read(LABELS.name))
     report = warehouse.overwrite(MART_TESTS, tests)
@@ -82,7 +87,7 @@ def build_marts(
         [(not failed, len(failed), build.runtime_s)],
         "success boolean, failed_tests int, runtime_s double",
     )
-    warehouse.append(MART_BUILDS, _stamped(outcome))
+    warehouse.append(MART_BUILDS, outcome.withColumn("created_at", F.current_timestamp()))
     if failed and fail_on_error:
         raise ChecksFailed(failed)
     return build
@@ -90,12 +95,13 @@ def build_marts(
 
 def refresh_features(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     """Recompute only the feature rows that just ``loaded`` readings reach; returns those rows."""
-    reached = reached_features(warehouse.read(RAW.name), loaded)
-    return warehouse.upsert(FEATURES.name, _stamped(reached), KEY)
+    reached = reached_features(warehouse.read_near(RAW.name, loaded.select(*SERIES)), loaded)
+    return warehouse.upsert(FEATURES.name, reached, KEY)
 
 
 def refresh_labels(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     """Label just ``loaded`` readings and relabel the series that grew; returns the changes."""
-    changes = checkpointed(label_changes(warehouse.read(LABELS.name), loaded))
-    warehouse.upsert(LABELS.name, _stamped(changes), KEY)
+    labels = warehouse.read_near(LABELS.name, loaded.select(*SERIES))
+    changes = checkpointed(label_changes(labels, loaded))
+    warehouse.upsert(LABELS.name, changes, KEY)
     return changes

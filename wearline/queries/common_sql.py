@@ -135,7 +135,8 @@ COUNTED_PREDICTIONS = f"""(
 )"""
 
 PAIRS = f"""(
-    SELECT engine_id, cycle, model_version, pred_rul, true_rul, pred_rul - true_rul AS miss
+    SELECT engine_id, cycle, model_version, pred_rul, true_rul, uncapped_rul,
+        pred_rul - true_rul AS miss
     FROM {COUNTED_PREDICTIONS} JOIN {TRUTH} USING (engine_id, cycle)
     WHERE true_rul IS NOT NULL
 )"""

@@ -53,14 +53,14 @@ FROM penalties GROUP BY model_version
 
 PROGNOSTIC_HORIZONS = f"""
 WITH judged AS (
-    SELECT *, max(abs(miss)) OVER (PARTITION BY model_version, engine_id ORDER BY cycle DESC) <= 15
-        AS is_settled
-    FROM {PAIRS}
+    SELECT *, min(true_rul) OVER own < 125 AS assessable,
+        assessable AND max(abs(miss)) OVER (own ORDER BY cycle DESC) <= 15 AS is_settled
+    FROM {PAIRS} WINDOW own AS (PARTITION BY model_version, engine_id)
 )
-SELECT model_version, engine_id, count(*) AS pair_count,
+SELECT model_version, engine_id, assessable, count(*) AS pair_count,
     count(*) FILTER (is_settled) AS settled_pairs, min(cycle) FILTER (is_settled) AS settled_cycle,
-    max(true_rul) FILTER (is_settled) AS horizon_rul
-FROM judged GROUP BY model_version, engine_id
+    max(uncapped_rul) FILTER (is_settled) AS horizon_rul
+FROM judged GROUP BY ALL
 """
 
 PREDICTION_COVERAGE = f"""

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.operators.deliveries import delivery_audit, readings_by_dataset
 from wearline.operators.loading import duplicate_keys, load_outcomes
+from wearline.operators.regimes import scaled_by_regime
 from wearline.plans import ingest
-from wearline.schema import ARCHIVE_FEED, LANDED_FEED, OFFSETS, RAW, STAGED_FEED
-from wearline.sources.archives import member_inventory
+from wearline.schema import ARCHIVE_FEED, LANDED_FEED, OFFSETS, RAW, SPLITS, STAGED_FEED
+from wearline.sources.archives import MEMBER, member_inventory, unpack_datasets
 from wearline.sources.dataset import (
     ARCHIVES,
+    DATASET_ARCHIVES,
     OFFSET_FILES,
     STAGED_ROWS,
     TELEMETRY_LINES,
@@ -42,7 +45,8 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     malformed = malformed_lines(read_table(spark, data_dir, TELEMETRY_LINES)).distinct()
     warehouse = working_copy(spark, data_dir)
     table = ingest.malformed_table(LANDED_FEED)
-    return warehouse.upsert(table, malformed, LANDED_FEED.identity).drop("received_at")
+    ingest.append_new(warehouse, table, malformed, LANDED_FEED.identity)
+    return warehouse.read(table).drop("received_at")
 
 
 def load_constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +79,25 @@ def load_rul_offset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, OFFSETS)
     winners = ingest.load_offsets(warehouse, read_table(spark, data_dir, OFFSET_FILES))
     return warehouse.read(OFFSETS).join(winners.select("engine_id", "file_id"), "engine_id", "left")
+
+
+def load_rul_offset_archives(
+    spark: SparkSession, data_dir: str, dataset: str = "fleetA"
+) -> DataFrame:
+    """The offsets table after merging one dataset's zipped end-of-life files, with their origin."""
+    warehouse = working_copy(spark, data_dir, OFFSETS)
+    archives = read_table(spark, data_dir, DATASET_ARCHIVES)
+    winners = ingest.load_archived_offsets(warehouse, archives, dataset)
+    return warehouse.read(OFFSETS).join(winners.select("engine_id", *MEMBER), "engine_id", "left")
+
+
+def dataset_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery and dataset: what is damaged, what lacks an offset, and which keys collide."""
+    return delivery_audit(unpack_datasets(read_table(spark, data_dir, DATASET_ARCHIVES)))
+
+
+def operating_regime_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered datasets side by side, their sensors standardised per operating condition."""
+    unpacked = unpack_datasets(read_table(spark, data_dir, DATASET_ARCHIVES), kinds=SPLITS)
+    scaled = scaled_by_regime(readings_by_dataset(unpacked))
+    return working_copy(spark, data_dir).overwrite("scaled_readings", scaled)

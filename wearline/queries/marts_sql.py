@@ -10,6 +10,7 @@ from wearline.queries.common_sql import (
     TRUTH,
     features,
     labels,
+    sensor_values,
     upserted,
 )
 from wearline.schema import INFORMATIVE_SENSORS
@@ -109,3 +110,24 @@ FROM {features(TRAIN_READINGS)} JOIN {TRAIN_LABELS} USING ({KEY})
 """
 
 TRUE_REMAINING_LIFE = f"SELECT * FROM {TRUTH}"
+
+FEATURES_WHEN_SCORED = f"""
+WITH history AS (
+    SELECT id, scored.cycle AS scored_cycle, {SERIES}, stored.cycle,
+        ingested_at <= prediction_ts AS is_known,
+        row_number() OVER latest AS stored_place, count_if(is_known) OVER latest AS place
+    FROM model_predictions AS scored JOIN raw_sensor_readings AS stored USING ({SERIES})
+    WHERE stored.cycle <= scored.cycle
+    WINDOW latest AS (PARTITION BY id ORDER BY stored.cycle DESC)
+    QUALIFY place <= 20
+), lateness AS (
+    SELECT id, CAST(count_if(NOT is_known AND stored_place <= 20) AS INTEGER) AS late_rows
+    FROM history GROUP BY id HAVING bool_or(is_known AND cycle = scored_cycle)
+)
+SELECT id, sensor, max(s) FILTER (place = 1) AS s,
+    avg(s) FILTER (place <= 5) AS rmean_s_5, stddev_pop(s) FILTER (place <= 5) AS rstd_s_5,
+    avg(s) AS rmean_s_20, stddev_pop(s) AS rstd_s_20,
+    max(s) FILTER (place = 1) - max(s) FILTER (place = 2) AS delta_s, late_rows
+FROM history JOIN lateness USING (id) JOIN {sensor_values("raw_sensor_readings")} USING ({KEY})
+WHERE is_known GROUP BY id, sensor, late_rows
+"""

@@ -90,10 +90,12 @@ _READING_FIELDS = _KEY_FIELDS + _fields(DoubleType(), *CHANNELS)
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table with the constraints that its writers enforce."""
+    """A warehouse table with its primary ``key`` and the other constraints on every write."""
 
     name: str
     schema: StructType
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     required: Sequence[str] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
@@ -101,6 +103,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def id_column(self) -> str | None:
+        """The key, if it is a serial number."""
+        return self.key[0] if len(self.key) == 1 else None
+
 
 RAW = Table(
     "raw_sensor_readings",
@@ -109,6 +116,8 @@ RAW = Table(
         + _fields(TimestampType(), "ingested_at")
         + _fields(StringType(), "source_file")
     ),
+    key=KEY,
+    partition_by=KEY,
     required=KEY,
     max_lengths={"dataset_split": 10, "source_file": 50},
 )
@@ -120,6 +129,10 @@ FEATURES = Table(
         + _fields(DoubleType(), *FEATURE_COLUMNS)
         + _fields(TimestampType(), "created_at")
     ),
+    key=KEY,
+    partition_by=KEY,
+    required=KEY,
+    max_lengths={"dataset_split": 10},
 )
 
 LABELS = Table(
@@ -130,6 +143,10 @@ LABELS = Table(
         + _fields(IntegerType(), "true_rul", "failure_flag")
         + _fields(TimestampType(), "created_at")
     ),
+    key=KEY,
+    partition_by=KEY,
+    required=[*KEY, "max_cycle", "true_rul", "failure_flag", "created_at"],
+    max_lengths={"dataset_split": 10},
 )
 
 PREDICTIONS = Table(
@@ -141,7 +158,9 @@ PREDICTIONS = Table(
         + _fields(DoubleType(), "pred_rul")
         + _fields(TimestampType(), "prediction_ts")
     ),
-    required=[*PREDICTION_KEY, "pred_rul"],
+    key=["id"],
+    partition_by=PREDICTION_KEY,
+    required=["id", *PREDICTION_KEY, "pred_rul", "prediction_ts"],
     max_lengths={"dataset_split": 10, "model_version": 50},
 )
 
@@ -156,10 +175,13 @@ RUN_LOG = Table(
         + _fields(StringType(), "status", "notes")
         + _fields(TimestampType(), "created_at")
     ),
-    max_lengths={"dag_run_id": 100},
+    key=["run_id"],
+    required=["run_id"],
+    max_lengths={"dag_run_id": 100, "status": 20},
 )
 
 TABLES = (RAW, FEATURES, LABELS, PREDICTIONS, RUN_LOG)
+DECLARED = {table.name: table for table in TABLES}
 
 STAGING_VIEW = "stg_sensor_readings"
 OFFSETS = "rul_offsets"

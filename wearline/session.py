@@ -15,8 +15,9 @@ from wearline.errors import WearlineError
 BLOCK_CYCLES = "spark.wearline.blockCycles"
 # The most rows that a join side may have to be broadcast.
 BROADCAST_ROWS = "spark.wearline.broadcastRows"
-# A table of up to this many bytes is rewritten whole by an upsert, which also merges its files.
-SMALL_TABLE_BYTES = "spark.wearline.smallTableBytes"
+# How many consecutive engine ids, and how many cycles, share a partition of a new table.
+PARTITION_ENGINES = "spark.wearline.partitionEngines"
+PARTITION_CYCLES = "spark.wearline.partitionCycles"
 # Connection string of the relational database that predictions are published to.
 JDBC_URL = "spark.wearline.jdbcUrl"
 
@@ -70,8 +71,12 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
-def small_table_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_TABLE_BYTES, str(32 * 1024 * 1024)))
+def partition_engines(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITION_ENGINES, "256"))
+
+
+def partition_cycles(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITION_CYCLES, "65536"))
 
 
 def shared_folder(spark: SparkSession) -> str:

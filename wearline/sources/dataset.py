@@ -10,9 +10,12 @@ from wearline.sources.warehouse import Warehouse
 STAGED_ROWS = "staging_readings"
 TELEMETRY_LINES = "telemetry_lines"
 ARCHIVES = "source_archives"
+DATASET_ARCHIVES = "dataset_archives"
 OFFSET_FILES = "rul_files"
 TASK_ATTEMPTS = "task_attempts"
 
+_ZIP_FILES = "archive_id bigint, archive_name string, received_at timestamp, zip_bytes binary"
+
 SCHEMAS = {
     RAW.name: RAW.schema,
     PREDICTIONS.name: PREDICTIONS.schema,
@@ -24,7 +27,8 @@ SCHEMAS = {
         "file_id bigint, line_no bigint, source_file string, received_at timestamp, "
         "line_text string"
     ),
-    ARCHIVES: "archive_id bigint, archive_name string, received_at timestamp, zip_bytes binary",
+    ARCHIVES: _ZIP_FILES,
+    DATASET_ARCHIVES: _ZIP_FILES,
     OFFSET_FILES: (
         "file_id bigint, source_file string, first_engine_id bigint, received_at timestamp, "
         "file_text string"

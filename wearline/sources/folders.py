@@ -53,11 +53,6 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(name for name in names if not _is_hidden(name))
 
-    def size(self) -> int:
-        """The bytes of all files under the path."""
-        file_system, location = self._resolve()
-        return file_system.getContentSummary(location).getLength()
-
     def make(self) -> None:
         file_system, location = self._resolve()
         file_system.mkdirs(location)

@@ -1,74 +1,62 @@
-"""Parquet tables that change all at once or not at all.
+"""Partitioned Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite Parquet that it is reading, and an interrupted overwrite loses the table.
-So every write goes to a new folder, and only then is a new *version* of the table published: the
-list of folders that make it up. An upsert rewrites just the files that hold a replaced key.
+So every write goes to a new folder, and only then is the list of the table's live partition
+folders published. An upsert replaces the partitions that it touches and no others.
 
 A table has one writer at a time; a second one fails when it publishes.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.errors import WearlineError
+from wearline.operators.constraints import Violations, enforced, violation_counts
 from wearline.operators.joins import broadcast_within_limit
-from wearline.schema import as_struct
-from wearline.session import small_table_bytes
+from wearline.schema import DECLARED, Table, as_struct
+from wearline.session import checkpointed
 from wearline.sources.folders import Folder, History
-
-# Caps the amount of data that replacing one row can cause to be rewritten.
-_VALUES_PER_FILE = 64_000_000
-# Rather than keep track of more rewritten files than this, a table is rewritten whole.
-_MOST_DROPPED_FILES = 50_000
-# Rolling statistics hardly repeat and are not searched, so they go without these Parquet aids.
-_ROLLING_PREFIXES = ("rmean_", "rstd_")
-_COLUMN_AIDS = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+from wearline.sources.partitions import (
+    partition_expressions,
+    partition_of,
+    read_partitions,
+    source_column,
+    write_partitions,
+)
 
 
 class UnknownTable(WearlineError):
     """The warehouse has no table of that name."""
 
 
-class _Part(NamedTuple):
-    """The output of one write, less the files that have been ``dropped`` from it since."""
-
-    path: str
-    size: int
-    dropped: Sequence[str] = ()
-
-    def without(self, files: Sequence[Row]) -> "_Part":
-        name = self.path.rpartition("/")[2]
-        own = [file for file in files if name in unquote(file.file_path).split("/")[-2:]]
-        size = self.size - sum(file.file_size for file in own)
-        return _Part(self.path, size, [*self.dropped, *(file.file_name for file in own)])
-
-
 @dataclass(frozen=True)
 class _Version:
+    """A published state of a table. An ``adopted`` folder stands in until the first write."""
+
     number: int
     schema: StructType
-    parts: Sequence[_Part] = ()
+    layout: Mapping[str, str]
+    folders: Sequence[str] = ()
+    adopted: str | None = None
+    greatest_id: int = 0
     token: str | None = None
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    Every write takes an optional ``token`` that is published with it. A job that may be repeated
-    asks :meth:`has_applied` whether its write has already happened.
+    Every write to a declared table is checked against its constraints, and refused as a whole if
+    it breaks one. Every write takes an optional ``token`` that is published with it. A job that
+    may be repeated asks :meth:`has_applied` whether its write has already happened.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).absolute()
-        self._own_folders: dict[str, set[str]] = defaultdict(set)
 
     def version(self, table: str) -> int:
         """How often the table has been published; 0 if it does not exist."""
@@ -86,37 +74,62 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
+        return self._scan(table, self._current(table))
+
+    def read_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """Only the partitions that ``rows`` fall into; without a cycle, those of whole series."""
         current = self._current(table)
-        return self._scan(current.schema, *current.parts)
+        known = [name for name in current.layout if source_column(name) in rows.columns]
+        if known and not current.adopted:
+            places = rows.selectExpr(*(f"{current.layout[name]} AS {name}" for name in known))
+            current = _within(current, [row.asDict() for row in places.distinct().collect()])
+        return self._scan(table, current)
+
+    def next_id(self, table: str) -> int:
+        """The number after the greatest id that a table with ids has held."""
+        return self._greatest_id(table, self._current(table)) + 1
 
     def register_views(self) -> None:
         """Make every table's present content available to SQL under its name."""
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table)
 
-    def create(self, table: str, schema: StructType | str) -> None:
+    def create(
+        self, table: str, schema: StructType | str, partition_by: Sequence[str] = ()
+    ) -> None:
         """Create an empty table, unless there is one of that name."""
         if not self.exists(table):
-            self._publish(table, _Version(0, as_struct(schema)), [])
+            self._publish(table, self._unpublished(table, schema, partition_by))
 
     def adopt(self, table: str, path: str, schema: StructType | str) -> None:
-        """Start a new table from unpartitioned Parquet, which is neither copied nor changed."""
-        source = Folder(self.spark, path).absolute()
-        self._publish(table, _Version(0, as_struct(schema)), [_Part(source.path, source.size())])
+        """Start a new table from Parquet, partitioned or not, which is never changed."""
+        source = Folder(self.spark, path).absolute().path
+        self._publish(table, replace(self._unpublished(table, schema), adopted=source))
 
     def overwrite(self, table: str, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Replace the table's schema and content. Returns the written rows."""
-        base = _Version(self.version(table), rows.schema)
-        part = self._write(table, rows)
-        self._publish(table, base, [part], token)
-        return self._scan(base.schema, part)
+        """Replace the content, and the schema unless it is declared. Returns the written rows."""
+        rules = DECLARED.get(table, Table(table, rows.schema))
+        base = replace(self._current(table, rules.schema), schema=rules.schema, adopted=None)
+        rows = enforced(_conformed(rows, base.schema), rules)
+        new = replace(base, folders=self._write(table, base, rows), token=token)
+        written = self._scan(table, new)
+        if rules.key:
+            new, _, _ = self._admit(table, new, written)
+        self._publish(table, new)
+        return written
 
     def append(self, table: str, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows, creating the table if need be. Returns the written rows."""
-        base = self._current(table, default_schema=rows.schema)
-        added = self._write(table, _conformed(rows, base.schema))
-        self._publish(table, base, [*base.parts, added], token)
-        return self._scan(base.schema, added)
+        base = self._current(table, rows.schema)
+        rows = checkpointed(_conformed(rows, base.schema))
+        if table in DECLARED:
+            base, _, _ = self._admit(table, base, rows, beside_stored=True)
+        if not rows.isEmpty():
+            added = rows.union(self._scan(table, base)) if base.adopted else rows
+            folders = [*base.folders, *self._write(table, base, added)]
+            base = replace(base, folders=folders, adopted=None)
+        self._publish(table, replace(base, token=token))
+        return rows
 
     def upsert(
         self,
@@ -128,60 +141,54 @@ class Warehouse:
     ) -> DataFrame:
         """Add rows in place of all stored rows with their keys. Returns the written rows.
 
-        With ``replacing``, the stored rows of its keys go instead, even where nothing succeeds
-        them.
+        The stored rows with a key in ``replacing`` go too, even where nothing succeeds them.
         """
-        base = self._current(table, default_schema=rows.schema)
-        added = self._write(table, _conformed(rows, base.schema))
-        written = self._scan(base.schema, added)
-        keys = (written if replacing is None else replacing).select(*key)
-        self._publish(table, base, [*self._parts_without(table, base, keys), added], token)
-        return written
-
-    def compact(self, table: str, order: Sequence[str] = ()) -> None:
-        """Merge the table's many writes into one. With ``order``, each file holds a range of it."""
-        base = self._current(table)
-        rows = self._scan(base.schema, *base.parts)
-        laid_out = rows.orderBy(*order) if order else rows.hint("rebalance")
-        self._publish(table, base, [self._write(table, laid_out)], base.token)
-
-    def superseded_paths(self, table: str) -> list[str]:
-        """The table's folders and files that its current version does not use."""
-        data, parts = self._folder(table) / "data", self._current(table).parts
-        written = {(data / name).path for name in data.names()}
-        folders = written.difference(part.path for part in parts)
-        files = [f"{p.path}/{name}" for p in parts if p.path in written for name in p.dropped]
-        return sorted([*folders, *files])
-
-    def discard_superseded(self) -> None:
-        """Delete what this object wrote and its table no longer uses.
-
-        Call it only when nothing reads an earlier version any more.
-        """
-        for table, own in self._own_folders.items():
-            for path in self.superseded_paths(table) if self.exists(table) else []:
-                if path in own or path.rpartition("/")[0] in own:
-                    Folder(self.spark, path).remove()
-
-    def _parts_without(self, table: str, base: _Version, keys: DataFrame) -> list[_Part]:
-        """The parts of ``base``, with the files that hold one of ``keys`` rewritten without it."""
-        if not base.parts:
-            return []
-        stale, kept = self._scan(base.schema, *base.parts), []
-        if sum(part.size for part in base.parts) > small_table_bytes(self.spark):
-            first = keys.columns[0]
-            count, least, greatest = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
-            keys = broadcast_within_limit(keys, count)
-            room = _MOST_DROPPED_FILES - sum(len(part.dropped) for part in base.parts)
-            in_range = stale.where(F.col(first).between(least, greatest))
-            holders = _files_holding(in_range, keys).take(room + 1)
-            if not holders:
-                return list(base.parts)
-            if len(holders) <= room:
-                stale = stale.where(_is_in_files([file.file_name for file in holders]))
-                kept = [rest for part in base.parts if (rest := part.without(holders)).size > 0]
-        survivors = stale.join(keys, keys.columns, "left_anti").select(*base.schema.names)
-        return [*kept, self._write(table, survivors)]
+        base = self._current(table, rows.schema)
+        if not set(map(source_column, base.layout)) <= set(key):
+            raise ValueError(f"The key {key} does not say which partition of {table} a row is in.")
+        rows = checkpointed(_conformed(rows, base.schema))
+        has_other_key = table in DECLARED and set(DECLARED[table].key) != set(key)
+        base, places, count = self._admit(table, base, rows, beside_stored=has_other_key)
+        keys = rows.select(*key)
+        if replacing is not None:
+            keys = checkpointed(keys.union(replacing.select(*key)))
+            sizes = keys.withColumns(_columns(base.layout)).groupBy(*base.layout).count().collect()
+            places, count = [row.asDict() for row in sizes], sum(row["count"] for row in sizes)
+        if count:
+            touched = _within(base, places)
+            stale = broadcast_within_limit(keys, count)
+            survivors = self._scan(table, touched).join(stale, list(key), "left_anti")
+            rewritten = self._write(table, base, rows.unionByName(survivors))
+            kept = sorted(set(base.folders).difference(touched.folders))
+            base = replace(base, folders=[*kept, *rewritten], adopted=None)
+        if count or token or not base.number:
+            self._publish(table, replace(base, token=token))
+        return rows
+
+    def _admit(
+        self, table: str, base: _Version, rows: DataFrame, beside_stored: bool = False
+    ) -> tuple[_Version, list[dict], int]:
+        """Check ``rows``. Returns ``base`` with their ids noted, their partitions and count."""
+        rules = DECLARED.get(table, Table(table, base.schema))
+        counts = violation_counts(rows, rules, _columns(base.layout)).collect()
+        may_clash = beside_stored and bool(base.folders or base.adopted)
+        if rules.id_column:
+            stored = self._greatest_id(table, base)
+            ids = [number for row in counts for number in row.ids if number is not None]
+            may_clash &= any(number <= stored for number in ids)
+            base = replace(base, greatest_id=max([stored, *ids]))
+        places = [row.asDict() for row in counts]
+        if may_clash:
+            rivals = self._scan(table, base if rules.id_column else _within(base, places))
+            counts = violation_counts(rows, rules, {}, rivals).collect()
+        violations = Violations.total(counts)
+        violations.refuse_if_any(table)
+        return base, places, violations.offered_rows
+
+    def _greatest_id(self, table: str, version: _Version) -> int:
+        if not version.adopted:
+            return version.greatest_id
+        return self._scan(table, version).agg(F.max(DECLARED[table].id_column)).first()[0] or 0
 
     def _folder(self, table: str) -> Folder:
         if not table.isidentifier():
@@ -191,53 +198,52 @@ class Warehouse:
     def _history(self, table: str) -> History:
         return History(self._folder(table) / "versions")
 
+    def _unpublished(
+        self, table: str, schema: StructType | str, partition_by: Sequence[str] = ()
+    ) -> _Version:
+        rules = DECLARED.get(table, Table(table, as_struct(schema), partition_by=partition_by))
+        return _Version(0, rules.schema, partition_expressions(self.spark, rules.partition_by))
+
     def _current(self, table: str, default_schema: StructType | None = None) -> _Version:
         number, record = self._history(table).latest()
         if record is not None:
-            parts = [_Part(**part) for part in record["parts"]]
-            return _Version(number, StructType.fromJson(record["schema"]), parts, record["token"])
+            return _Version(number, **record | {"schema": StructType.fromJson(record["schema"])})
         if default_schema is None:
             raise UnknownTable(f"There is no table {table} in {self.root.path}")
-        return _Version(0, default_schema)
+        return self._unpublished(table, default_schema)
 
-    def _publish(
-        self, table: str, base: _Version, parts: Sequence[_Part], token: str | None = None
-    ) -> None:
-        record = {
-            "schema": base.schema.toNullable().jsonValue(),
-            "parts": [part._asdict() for part in parts],
-            "token": token,
-        }
-        self._history(table).publish(base.number + 1, record)
+    def _publish(self, table: str, changed: _Version) -> None:
+        """Publish ``changed`` as the successor of the version whose number it still has."""
+        record = vars(changed) | {"schema": changed.schema.toNullable().jsonValue()}
+        self._history(table).publish(record.pop("number") + 1, record)
 
-    def _scan(self, schema: StructType, *parts: _Part) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
-        dropped = [name for part in parts for name in part.dropped]
-        return rows.where(~_is_in_files(dropped)) if dropped else rows
+    def _scan(self, table: str, version: _Version) -> DataFrame:
+        if version.adopted:
+            rows = self.spark.read.schema(version.schema).parquet(version.adopted)
+            return rows.selectExpr(*(f"`{name}`" for name in version.schema.names))
+        data = self._folder(table) / "data"
+        return read_partitions(data, version.folders, version.schema, version.layout)
 
-    def _write(self, table: str, rows: DataFrame) -> _Part:
-        target = (self._folder(table) / "data").unused_child()
-        self._own_folders[table].add(target.path)
-        rolling = [name for name in rows.columns if name.startswith(_ROLLING_PREFIXES)]
-        plain = {f"{aid}#{name}": "false" for aid in _COLUMN_AIDS for name in rolling}
-        rows_per_file = _VALUES_PER_FILE // len(rows.columns)
-        rows.write.options(maxRecordsPerFile=rows_per_file, **plain).parquet(target.path)
-        return _Part(target.path, target.size())
+    def _write(self, table: str, version: _Version, rows: DataFrame) -> list[str]:
+        return write_partitions(self._folder(table) / "data", rows, version.layout)
 
 
-def _is_in_files(names: Sequence[str]) -> Column:
-    """Spark names every file it writes uniquely, and applies this filter without opening any."""
-    return F.col("_metadata.file_name").isin(names)
+def _columns(layout: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in layout.items()}
 
 
-def _files_holding(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    details = ["file_path", "file_name", "file_size"]
-    located = stored.select(*keys.columns, *(f"_metadata.{detail}" for detail in details))
-    return located.join(keys, keys.columns, "left_semi").select(*details).distinct()
+def _within(version: _Version, places: Sequence[Mapping]) -> _Version:
+    """The version with only the partitions that agree with one of ``places``."""
+    names = [name for name in version.layout if places and name in places[0]]
+    wanted = {tuple(str(place[name]) for name in names) for place in places}
+    folders = [f for f in version.folders if tuple(map(partition_of(f).get, names)) in wanted]
+    return replace(version, folders=folders)
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The table's columns in its order and types."""
+    """The table's columns in its order and types. Audit times default to the time of the write."""
+    for name in {"ingested_at", "created_at"}.intersection(schema.names).difference(rows.columns):
+        rows = rows.withColumn(name, F.current_timestamp())
     if missing := set(schema.names).difference(rows.columns):
         raise ValueError(f"The rows lack the columns {sorted(missing)}")
     return rows.to(schema.toNullable())

@@ -50,11 +50,11 @@ def _advanced(current: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def track_current_features(warehouse: Warehouse, readings: DataFrame) -> None:
     """Keep ``current_features`` current from a stream in which each reading occurs once."""
-    warehouse.create(CURRENT_FEATURES, _SCHEMA)
+    warehouse.create(CURRENT_FEATURES, _SCHEMA, partition_by=SERIES)
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         if not warehouse.has_applied(CURRENT_FEATURES, token):
-            advanced = _advanced(warehouse.read(CURRENT_FEATURES), batch)
+            advanced = _advanced(warehouse.read_near(CURRENT_FEATURES, batch), batch)
             warehouse.upsert(CURRENT_FEATURES, advanced, SERIES, token=token)
 
     drain(warehouse, "track_current_features", readings, apply_batch)

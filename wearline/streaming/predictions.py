@@ -76,16 +76,18 @@ def raise_low_life_alerts(
     """
     scores = for_version(for_split(predictions, TEST), version)
     scores = scores.select(*KEY, "pred_rul", *SCORING_ORDER)
-    warehouse.create(LATEST_SCORES, scores.schema)
+    warehouse.create(LATEST_SCORES, scores.schema, partition_by=KEY)
     warehouse.create(ALERTS, "engine_id bigint, alert_cycle bigint, pred_rul double")
 
     def apply_batch(batch: DataFrame, _token: str) -> None:
         keys = broadcast_if_small(batch.select(*KEY).distinct())
-        rivals = warehouse.read(LATEST_SCORES).join(keys, KEY, "left_semi").unionByName(batch)
+        stored = warehouse.read_near(LATEST_SCORES, keys)
+        rivals = stored.join(keys, KEY, "left_semi").unionByName(batch)
         written = warehouse.upsert(LATEST_SCORES, latest_per_key(rivals, KEY, SCORING_ORDER), KEY)
 
         touched = written.select(*SERIES).distinct()
-        counted = join_series(warehouse.read(LATEST_SCORES).where(is_finite("pred_rul")), touched)
+        latest = warehouse.read_near(LATEST_SCORES, touched)
+        counted = join_series(latest.where(is_finite("pred_rul")), touched)
         warehouse.upsert(ALERTS, low_life_alerts(counted), ["engine_id"], replacing=touched)
 
     drain(warehouse, "raise_low_life_alerts", scores, apply_batch)
