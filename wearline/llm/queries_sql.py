@@ -37,16 +37,22 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id A
 FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
-REPEATED_PASSAGES = """
+_TEN_BYTES = " || ".join(f"lead(byte, {ahead}) OVER along" for ahead in range(10))
+_FIFTY_BYTES = " || ".join(f"lead(ten, {ahead}) OVER along" for ahead in range(0, 50, 10))
+_ALONG = "WINDOW along AS (PARTITION BY doc_id ORDER BY place)"
+
+REPEATED_PASSAGES = f"""
 WITH contents AS (
     SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes FROM documents
 ), positions AS (
-    SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place,
-        unnest(list_transform(bytes, lambda _, i: array_to_string(bytes[i:i + 49], ''))) AS string
-    FROM contents
+    SELECT doc_id, unnest(bytes) AS byte, unnest(range(len(bytes))) AS place FROM contents
+), strings AS (
+    SELECT doc_id, byte, place, {_FIFTY_BYTES} AS string
+    FROM (SELECT *, {_TEN_BYTES} AS ten FROM positions {_ALONG}) {_ALONG}
 ), starts AS (
-    SELECT *, len(string) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS is_repeat
-    FROM positions
+    SELECT doc_id, byte, place, coalesce(doc_id > first_id, false) AS is_repeat
+    FROM strings
+    LEFT JOIN (SELECT string, min(doc_id) AS first_id FROM strings GROUP BY string) USING (string)
 ), covered AS (
     SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
     FROM starts
