@@ -21,6 +21,8 @@ from wearline.llm.text_statistics import STATISTICS, statistic, text_counts
 
 # A gap of this many standard deviations of the good examples is as safe as any wider one.
 _AMPLE_CLEARANCE = 10
+# An example this far from every good one is not just a good one with a wrong label.
+_OUTLIER_CLEARANCE = 3
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ def learn_rules(
     """Extend ``start`` with rules for the documents of ``label`` 0 that it lets pass.
 
     At most ``sample_size`` labelled documents are used, and only their statistics are collected.
-    A rule must cover ``min_support`` bad examples. Without any, no rule is added.
+    A rule must cover ``min_support`` bad examples, unless those it covers lie far from every good
+    one. Without examples of both kinds, no rule is added.
     """
     counts = F.col("counts")
     examples = (
@@ -115,19 +118,27 @@ def _with_counts(docs: DataFrame, name: str) -> DataFrame:
 def cover(values: np.ndarray, bad: np.ndarray, min_support: int) -> list[Rule]:
     """Rules that cover the ``bad`` rows of ``values``, which has a column per statistic."""
     rules = []
-    while bad.sum() >= max(min_support, 1):
+    while bad.any():
         held_back = np.arange(len(bad)) % 3 == 2
         grown = _grow(values[~held_back], bad[~held_back])
         rule = _prune(grown, values[held_back], bad[held_back])
         covered = _covered(rule, values)
         caught = (covered & bad).sum()
-        if not rule or caught < min_support or 2 * caught <= covered.sum():
+        if not rule or 2 * caught <= covered.sum():
+            break
+        if caught < min_support and not _stands_apart(rule, values[covered], values[~bad]):
             break
         rules.append(rule)
         values, bad = values[~covered], bad[~covered]
     return rules
 
 
+def _stands_apart(rule: Rule, covered: np.ndarray, good: np.ndarray) -> bool:
+    column, sign = STATISTICS.index(rule[0].statistic), 1 if rule[0].above else -1
+    gap = (sign * covered[:, column]).min() - (sign * good[:, column]).max()
+    return gap > _OUTLIER_CLEARANCE * good[:, column].std()
+
+
 def _covered(rule: Sequence[Condition], values: np.ndarray) -> np.ndarray:
     tests = (test.holds(values[:, STATISTICS.index(test.statistic)]) for test in rule)
     return reduce(operator.and_, tests, np.ones(len(values), bool))

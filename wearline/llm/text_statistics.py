@@ -12,6 +12,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # Characters that are typical of markup, tables and spam.
 _SYMBOLS = r"[#*$%&|<>]+"
 _WINDOW_WORDS = 8
+_STRETCH_WORDS = 100
 
 # Each ratio's numerator and denominator among the counts.
 RATIOS = {
@@ -25,7 +26,7 @@ RATIOS = {
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
 }
-STATISTICS = (*RATIOS, "n_words", "n_symbols")
+STATISTICS = (*RATIOS, "n_words")
 
 
 def text_counts(text: Column) -> Column:
@@ -33,7 +34,8 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts lines with a word, and
     ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the words
-    in any eight-word window that the text holds more than once.
+    in any eight-word window that the text holds more than once. ``n_distinct_words`` starts anew
+    every hundred words, or else its share would fall with the length of any text.
     """
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
@@ -61,7 +63,7 @@ def _counts(parsed: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_distinct_words": _distinct_per_stretch(words),
         "n_capitals": characters(r"\p{Lu}+"),
         "n_digits": characters("[0-9]+"),
         "n_punctuation": characters("[.,;:!?]+"),
@@ -69,6 +71,14 @@ def _counts(parsed: Column) -> Column:
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _distinct_per_stretch(words: Column) -> Column:
+    return F.aggregate(
+        F.sequence(F.lit(1), F.size(words) + 1, F.lit(_STRETCH_WORDS)),
+        F.lit(0),
+        lambda total, at: total + F.size(F.array_distinct(F.slice(words, at, _STRETCH_WORDS))),
+    )
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     windows = F.transform(
         F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1)),
