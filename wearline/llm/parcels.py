@@ -28,14 +28,14 @@ FANOUT = "spark.wearline.llm.fanout"
 _LOAD_BYTES = 3 << 20
 
 
-def write_compact(records: pa.Table, sink: pa.NativeFile) -> None:
+def write_compact(records: pa.Table, sink: pa.NativeFile, floats: str = "PLAIN") -> None:
     """Write Parquet with the encodings that suit nearly sorted numbers and short strings."""
     encodings = {}
     for field in records.schema:
         if pa.types.is_integer(field.type):
             encodings[field.name] = "DELTA_BINARY_PACKED"
         elif pa.types.is_floating(field.type):
-            encodings[field.name] = "BYTE_STREAM_SPLIT"
+            encodings[field.name] = floats
         elif field.type in (pa.string(), pa.binary()):
             encodings[field.name] = "DELTA_LENGTH_BYTE_ARRAY"
     plain = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
@@ -129,7 +129,7 @@ def _spread(parcels: DataFrame) -> DataFrame:
 
 def _parcel(records: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    write_compact(records, sink)
+    write_compact(records, sink, floats="BYTE_STREAM_SPLIT")
     return sink.getvalue().to_pybytes()
 
 
