@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 
 from wearline.llm.parcels import FANOUT, SHARD_BYTES
@@ -17,6 +18,9 @@ SHARDED = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# Property tests share the machine with Spark, so their timing says nothing.
+UNHURRIED = settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 ODD_TEXTS = [
     None,
     "",

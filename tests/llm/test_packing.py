@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
+from tests.llm.support import ODD_TEXTS, UNHURRIED, by_id, corpus, prose
 from wearline.llm.bin_patterns import best_fit, fix_dominant_sets, plan_bins
 from wearline.llm.bpe import BytePairCodec, tokenizer_file
 from wearline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -34,7 +34,7 @@ def fewest_bins(sizes, loads=()):
     return min(fewest_bins(sizes[:-1], tuple(sorted(o))) for o in options if max(o) <= CAPACITY)
 
 
-@settings(deadline=None, max_examples=400)
+@settings(UNHURRIED, max_examples=400)
 @given(st.lists(st.integers(1, CAPACITY) | st.integers(6, 16), min_size=1, max_size=10))
 def test_fixing_dominant_sets_never_costs_a_bin(sizes):
     fixed, left = fix_dominant_sets(np.bincount(sizes, minlength=CAPACITY + 1))
@@ -44,6 +44,7 @@ def test_fixing_dominant_sets_never_costs_a_bin(sizes):
     assert len(closed) + fewest_bins(tuple(rest)) == fewest_bins(tuple(sorted(sizes)))
 
 
+@UNHURRIED
 @given(st.lists(st.integers(1, CAPACITY), min_size=1, max_size=80))
 def test_best_fit_on_the_histogram_equals_best_fit_item_by_item(sizes):
     loads = []

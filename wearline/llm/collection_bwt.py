@@ -1,12 +1,12 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
-Each round inserts one more symbol of every string, from the last column to the first. It streams
+Each pass inserts one more symbol of every string, from the last column to the first. It streams
 the transform and the common-prefix array from one pair of files into the next, and on the way
-works out where the next round's suffixes belong (Bauer, Cox, Rosone and Sciortino, "Lightweight
+works out where the next pass's suffixes belong (Bauer, Cox, Rosone and Sciortino, "Lightweight
 LCP construction for next-generation sequencing datasets", 2012).
 
 Rows are the suffixes in sorted order. A string joins with its empty suffix when its last column
-comes up, so end marks enter the transform only in the final round and need no symbol of their own.
+comes up, so end marks enter the transform only in the final pass and need no symbol of their own.
 """
 
 import uuid
@@ -43,7 +43,7 @@ def sort_suffixes(data: np.ndarray, offsets: np.ndarray, depth: int, folder: str
     lengths = np.diff(offsets)
     strings = rows = patches = np.empty(0, np.int64)
     totals, size, long_suffixes = np.zeros(256, np.int64), 0, []
-    with _RoundFiles(folder, np.min_scalar_type(depth)) as files:
+    with _PassFiles(folder, np.min_scalar_type(depth)) as files:
         for column in range(lengths.max(initial=0), -1, -1):
             joining = np.flatnonzero(lengths == column)
             rows = np.concatenate([len(strings) + np.arange(len(joining)), rows])
@@ -68,15 +68,15 @@ def sort_suffixes(data: np.ndarray, offsets: np.ndarray, depth: int, folder: str
     return SuffixOrder(transform, common, rows[order], positions[order])
 
 
-class _RoundFiles:
+class _PassFiles:
     """The transform and its common prefixes, in files of a new folder that are only streamed."""
 
     def __init__(self, parent: str, common_type: np.dtype):
         self._system, self._folder = file_system(f"{parent}/{uuid.uuid4().hex}")
         self._types = {"transform": np.dtype(np.uint8), "common": common_type}
-        self._round = 0
+        self._passes = 0
 
-    def __enter__(self) -> "_RoundFiles":
+    def __enter__(self) -> "_PassFiles":
         self._system.create_dir(self._folder)
         for name in self._types:
             self._system.open_output_stream(self._path(name)).close()
@@ -86,7 +86,7 @@ class _RoundFiles:
         self._system.delete_dir(self._folder)
 
     def _path(self, name: str, ahead: int = 0) -> str:
-        return f"{self._folder}/{name}-{self._round + ahead}"
+        return f"{self._folder}/{name}-{self._passes + ahead}"
 
     def rewrite(
         self, size: int, rows: np.ndarray, symbols: np.ndarray, patches: np.ndarray
@@ -115,7 +115,7 @@ class _RoundFiles:
                 yield transform, common
         for name in self._types:
             self._system.delete_file(self._path(name))
-        self._round += 1
+        self._passes += 1
 
     def read_whole(self) -> list[np.ndarray]:
         arrays = []
