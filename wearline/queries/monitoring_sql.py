@@ -67,7 +67,9 @@ FROM (SELECT *, {json_field("notes", "validation_passed", "BOOLEAN")} AS passed
 ORDER BY end_ts DESC NULLS LAST, run_id DESC LIMIT 1
 """
 
-PREDICTED_AGAINST_TRUE = f"SELECT * EXCLUDE (uncapped_rul, miss), abs(miss) AS abs_error FROM {PAIRS}"
+PREDICTED_AGAINST_TRUE = f"""
+SELECT * EXCLUDE (uncapped_rul, miss), abs(miss) AS abs_error FROM {PAIRS}
+"""
 
 MAE_HISTORY = f"""
 SELECT run_id, row_number() OVER (ORDER BY run_id) AS run_no, end_ts, model_mae,
