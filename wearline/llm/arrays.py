@@ -21,6 +21,9 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa
         cuts = np.flatnonzero(np.diff(ends // limit)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would keep the memory of the largest while they are idle.
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.session import new_work_folder, session_settings
 from wearline.sources.folders import Folder
 
-# Once a table is written nothing reads the shuffles behind it, so their disk is released at once.
 _WHILE_STORING = {
+    # Nothing reads the shuffles behind a written table, so their disk is released at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are buffered outside the heap, several times over, and the buffers stay.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
