@@ -23,7 +23,7 @@ from wearline.llm.scratch import file_system, whole_file
 
 # An n-gram is its tokens joined by spaces. These two tokens are white space, so no word is either.
 START, END = "\t", "\n"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 9 << 20
 
 
 def sum_by(records: pa.Table, *keys: str) -> pa.Table:

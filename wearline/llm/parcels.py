@@ -25,7 +25,7 @@ SHARD_BYTES = "spark.wearline.llm.shardBytes"
 # The most parcels that a task makes of one set of records.
 FANOUT = "spark.wearline.llm.fanout"
 
-_LOAD_BYTES = 3 << 20
+_LOAD_BYTES = 10 << 20
 
 
 def write_compact(records: pa.Table, sink: pa.NativeFile, floats: str = "PLAIN") -> None:
