@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, local_path, reading, readings_of, tuples
+from wearline.models import examples, supervised
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
 from wearline.plans import marts
-from wearline.schema import FEATURES, KEY, RAW, SPLITS
+from wearline.schema import FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_sized")
@@ -50,6 +51,31 @@ def written_plans(monkeypatch, plan_of):
     return plans
 
 
+@pytest.fixture
+def checkpointed_columns(spark, monkeypatch):
+    """The columns of everything that is checkpointed."""
+    columns, frame = set(), type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noting(rows):
+        columns.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    return columns
+
+
+@pytest.fixture
+def many_examples(spark, warehouse, monkeypatch):
+    """Made-up labelled features that count as a large input. Only ``s4`` tells the label."""
+    monkeypatch.setattr(examples, "_SPREAD_ROWS_PER_CORE", 0)
+    noise = (f"double(hash(id, '{name}') % 9) AS {name}" for name in FEATURE_COLUMNS)
+    rows = spark.range(0, 600, 1, 2).selectExpr(
+        "id DIV 100 AS engine_id", "id % 100 AS cycle", "int(99 - id % 100) AS true_rul", *noise
+    )
+    return warehouse.overwrite("labelled", rows.withColumn("s4", rows.cycle.cast("double")))
+
+
 def _shuffles_of(column, plans):
     inputs = re.findall(r"\) Exchange\nInput .*", "".join(plans))
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
@@ -95,3 +121,12 @@ def test_an_upsert_of_many_keys_filters_the_stored_rows_without_shuffling_them(
         warehouse.upsert(RAW.name, fleet.where("cycle = 3"), KEY)
     assert "SortMergeJoin" not in "".join(written_plans)
     assert tuples(warehouse.read(RAW.name)) == tuples(fleet)
+
+
+def test_a_large_classifier_fit_takes_every_row_without_copying_it(
+    many_examples, checkpointed_columns
+):
+    model = supervised.fit_failure_classifier(many_examples, horizon=30)
+    assert "features" not in checkpointed_columns
+    assert model.fitted.summary.predictions.count() == 600
+    assert model.fitted.summary.accuracy > 0.95
