@@ -130,3 +130,9 @@ def test_a_large_classifier_fit_takes_every_row_without_copying_it(
     assert "features" not in checkpointed_columns
     assert model.fitted.summary.predictions.count() == 600
     assert model.fitted.summary.accuracy > 0.95
+
+
+def test_the_feature_table_is_compressed_with_zstd(warehouse, fleet):
+    warehouse.append(RAW.name, fleet.where("engine_id = 0"))
+    files = map(local_path, marts.rebuild_features(warehouse).inputFiles())
+    assert {pq.read_metadata(f).row_group(0).column(20).compression for f in files} == {"ZSTD"}
