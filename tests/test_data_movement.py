@@ -136,3 +136,9 @@ def test_the_feature_table_is_compressed_with_zstd(warehouse, fleet):
     warehouse.append(RAW.name, fleet.where("engine_id = 0"))
     files = map(local_path, marts.rebuild_features(warehouse).inputFiles())
     assert {pq.read_metadata(f).row_group(0).column(20).compression for f in files} == {"ZSTD"}
+
+
+def test_a_large_tree_fit_ranks_features_without_copying_them(many_examples, checkpointed_columns):
+    trees = supervised.fit_trees(many_examples, supervised.TreeSettings(trees=2, depth=2))
+    assert "features" not in checkpointed_columns
+    assert supervised.ranked_importances(trees)[0] == ("s4", 1.0, 1)
