@@ -1,6 +1,8 @@
 """Wide rows are not shuffled, sorted or copied more often than a job needs."""
 
 import re
+from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -142,3 +144,28 @@ def test_a_large_tree_fit_ranks_features_without_copying_them(many_examples, che
     trees = supervised.fit_trees(many_examples, supervised.TreeSettings(trees=2, depth=2))
     assert "features" not in checkpointed_columns
     assert supervised.ranked_importances(trees)[0] == ("s4", 1.0, 1)
+
+
+def test_a_write_frees_its_shuffle_files(spark, warehouse, fleet):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    warehouse.create("copy", fleet.schema, partition_by=KEY)
+    before = shuffle_files()
+    warehouse.overwrite("copy", fleet)
+    deadline = monotonic() + 10
+    while shuffle_files() - before and monotonic() < deadline:
+        sleep(0.1)
+    assert not shuffle_files() - before
+
+
+def test_settings_that_overlap_are_restored(spark):
+    first, second = (session_settings(spark, {"spark.wearline.trial": "on"}) for _ in range(2))
+    for block in (first, second):
+        block.__enter__()
+    for block in (first, second):
+        block.__exit__(None, None, None)
+    assert spark.conf.get("spark.wearline.trial", None) is None
