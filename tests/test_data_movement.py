@@ -13,6 +13,7 @@ from wearline.models import examples, supervised
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
 from wearline.plans import marts
+from wearline.queries.storage import import_with_constraints
 from wearline.schema import FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
 
@@ -169,3 +170,13 @@ def test_settings_that_overlap_are_restored(spark):
     for block in (first, second):
         block.__exit__(None, None, None)
     assert spark.conf.get("spark.wearline.trial", None) is None
+
+
+def test_imported_features_are_written_once_and_never_copied(
+    spark, awkward_dir, written_plans, checkpointed_columns
+):
+    writes = import_with_constraints(spark, awkward_dir).where(f"table_name = '{FEATURES.name}'")
+    assert tuples(writes, "write_no", "accepted") == [(3, True), (7, False)]
+    assert "rstd_s2_20" not in checkpointed_columns
+    assert sum("rstd_s2_20" in plan for plan in written_plans) == 1
+    assert _shuffles_of("rstd_s2_20", written_plans) == 0
