@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, local_path, reading, readings_of, tuples
 from wearline.models import examples, supervised
+from wearline.models.intervals import IntervalModel
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
 from wearline.plans import marts
@@ -207,3 +208,10 @@ def test_an_upsert_merges_partitions_that_have_many_files(warehouse, fleet, monk
     warehouse.upsert(RAW.name, fleet.where("cycle = 3"), KEY)
     assert len(warehouse.read(RAW.name).inputFiles()) == 20
     assert_same_rows(warehouse.read(RAW.name), fleet)
+
+
+def test_a_large_interval_fit_copies_no_examples(many_examples, checkpointed_columns):
+    model = IntervalModel.fit(many_examples, settings=supervised.TreeSettings(trees=2, depth=2))
+    assert "features" not in checkpointed_columns
+    covered = model.predict(many_examples).where("true_rul BETWEEN lower_rul AND upper_rul")
+    assert covered.count() >= 0.9 * 600
