@@ -18,6 +18,7 @@ from wearline.plans import marts
 from wearline.queries.storage import import_with_constraints
 from wearline.schema import FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
+from wearline.sources.dataset import read_readings, working_copy
 
 pytestmark = pytest.mark.usefixtures("cluster_sized")
 
@@ -215,3 +216,15 @@ def test_a_large_interval_fit_copies_no_examples(many_examples, checkpointed_col
     assert "features" not in checkpointed_columns
     covered = model.predict(many_examples).where("true_rul BETWEEN lower_rul AND upper_rul")
     assert covered.count() >= 0.9 * 600
+
+
+def test_a_scratch_warehouse_frees_replaced_partitions_but_not_its_input(spark, fleet, tmp_path):
+    fleet.write.parquet(str(tmp_path / f"{RAW.name}.parquet"))
+    scratch = working_copy(spark, str(tmp_path), RAW.name, scratch=True)
+    for corrected in ("cycle = 1", "cycle = 2", "engine_id = 4"):
+        scratch.upsert(RAW.name, fleet.where(corrected), KEY)
+    live = scratch.read(RAW.name)
+    on_disk = set(local_path(scratch.root.path).rglob("*.parquet"))
+    assert on_disk == set(map(local_path, live.inputFiles()))
+    assert_same_rows(live, fleet)
+    assert_same_rows(read_readings(spark, str(tmp_path)), fleet)
