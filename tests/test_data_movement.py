@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, local_path, reading, readings_of, tuples
-from wearline.models import examples, supervised
+from wearline.models import examples, supervised, tuning
 from wearline.models.intervals import IntervalModel
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
@@ -240,3 +240,19 @@ def test_a_stream_is_scored_by_both_models_without_copying_its_features(
         scores = stream_score_readings(spark, str(tmp_path), settings)
     assert "rstd_s2_20" not in checkpointed_columns
     assert scores.where("baseline_rul = 30 - cycle AND pred_rul IS NOT NULL").count() == 60
+
+
+def test_large_folds_are_fitted_one_at_a_time(many_examples, monkeypatch):
+    running, at_once = [], []
+
+    def counted_fit(*arguments):
+        running.append(None)
+        at_once.append(len(running))
+        model = supervised.fit_trees(*arguments)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(tuning, "fit_trees", counted_fit)
+    trials = tuning.tune_depth(many_examples, (1, 2), 2, supervised.TreeSettings(trees=1))
+    assert at_once == [1] * 4
+    assert tuples(trials.where("chosen"), "max_depth", "fit_rows") == [(2, 300)] * 2
