@@ -9,17 +9,26 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, local_path, reading, readings_of, tuples
+from tests.support import (
+    assert_same_rows,
+    local_path,
+    moment,
+    reading,
+    readings_of,
+    telemetry_line,
+    tuples,
+    write_tables,
+)
 from wearline.models import examples, supervised, tuning
 from wearline.models.intervals import IntervalModel
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
 from wearline.plans import marts
 from wearline.queries.storage import import_with_constraints
-from wearline.queries.streams import stream_score_readings
+from wearline.queries.streams import stream_ingest_landing, stream_score_readings
 from wearline.schema import FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
-from wearline.sources.dataset import read_readings, working_copy
+from wearline.sources.dataset import TELEMETRY_LINES, read_readings, working_copy
 
 pytestmark = pytest.mark.usefixtures("cluster_sized")
 
@@ -256,3 +265,16 @@ def test_large_folds_are_fitted_one_at_a_time(many_examples, monkeypatch):
     trials = tuning.tune_depth(many_examples, (1, 2), 2, supervised.TreeSettings(trees=1))
     assert at_once == [1] * 4
     assert tuples(trials.where("chosen"), "max_depth", "fit_rows") == [(2, 300)] * 2
+
+
+def test_a_stream_shuffles_the_stored_readings_only_to_lay_them_out(
+    spark, fleet, tmp_path, written_plans
+):
+    origin = {"file_id": 1, "source_file": "train_1.txt", "received_at": moment()}
+    texts = [telemetry_line(engine, cycle) for engine in range(0, 40, 2) for cycle in range(21, 41)]
+    lines = [origin | {"line_no": no, "line_text": text} for no, text in enumerate(texts, start=1)]
+    write_tables(tmp_path, {RAW.name: fleet.toArrow().to_pylist(), TELEMETRY_LINES: lines})
+    with session_settings(spark, {BROADCAST_ROWS: "5000"}):
+        assert stream_ingest_landing(spark, str(tmp_path)).count() == 1200 + 20 * 10
+    rewrites = [plan for plan in written_plans if "LeftAnti" in plan and "ingested_at" in plan]
+    assert [_shuffles_of("s2", [plan]) for plan in rewrites] == [1, 0, 0]
