@@ -24,6 +24,7 @@ from wearline.models.intervals import IntervalModel
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
 from wearline.plans import marts
+from wearline.queries.marts import point_in_time_features
 from wearline.queries.storage import import_with_constraints
 from wearline.queries.streams import stream_ingest_landing, stream_score_readings
 from wearline.schema import FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
@@ -278,3 +279,7 @@ def test_a_stream_shuffles_the_stored_readings_only_to_lay_them_out(
         assert stream_ingest_landing(spark, str(tmp_path)).count() == 1200 + 20 * 10
     rewrites = [plan for plan in written_plans if "LeftAnti" in plan and "ingested_at" in plan]
     assert [_shuffles_of("s2", [plan]) for plan in rewrites] == [1, 0, 0]
+
+
+def test_features_meet_their_predictions_without_being_shuffled(spark, awkward_dir, plan_of):
+    assert _shuffles_of("rstd_s2_20", [plan_of(point_in_time_features(spark, awkward_dir))]) == 0

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wearline.operators.blocks import (
     BLOCK,
     BLOCK_KEY,
-    BORROWED,
     Lookback,
     along_block,
+    attach_notes,
     join_series,
     with_block,
 )
-from wearline.operators.features import REACH, rolling_features, stage_readings
+from wearline.operators.features import REACH, stage_readings
 from wearline.operators.windows import with_trailing_features
 from wearline.schema import FEATURE_COLUMNS, FRAMES, INFORMATIVE_SENSORS, KEY, SERIES
 from wearline.session import checkpointed
@@ -26,20 +26,29 @@ def features_when_scored(predictions: DataFrame, readings: DataFrame) -> DataFra
     ``late_rows`` counts the rows of the reading's longest frame that were still missing. A
     prediction whose own reading was not loaded yet gives no row.
     """
-    loads = readings.select(*KEY, "ingested_at")
+    readings = join_series(readings, predictions.select(*SERIES).distinct())
+    loads, staged = readings.select(*KEY, "ingested_at"), stage_readings(readings)
+    lookback = Lookback.plan(loads, REACH)
+
+    def with_asked(rows: DataFrame, asking: DataFrame, *fields: str) -> DataFrame:
+        # Predictions meet their readings before the windows, whose results are too wide to shuffle.
+        notes = with_block(asking.select(*KEY, F.struct(*fields).alias("asked")))
+        mixed = lookback.extend(rows).unionByName(notes, allowMissingColumns=True)
+        return attach_notes(mixed, "asked")
+
     earlier_loads = F.collect_list("ingested_at").over(along_block().rowsBetween(-REACH, -1))
     late_rows = F.size(F.filter("earlier_loads", lambda loaded: ~_was_known(loaded)))
     scored = checkpointed(
-        Lookback.plan(loads, REACH)
-        .extend(loads)
+        with_asked(loads, predictions, "id", "prediction_ts")
         .withColumn("earlier_loads", earlier_loads)
-        .where(~F.col(BORROWED))
-        .join(predictions, KEY)
+        .select("*", F.inline("asked"))
         .where(_was_known(F.col("ingested_at")))
         .select("id", *KEY, "prediction_ts", late_rows.alias("late_rows"))
     )
-    unchanged = scored.where("late_rows = 0").join(rolling_features(readings), KEY)
-    frames = _known_frames(scored.where("late_rows > 0"), loads).join(stage_readings(readings), KEY)
+    complete = with_asked(staged, scored.where("late_rows = 0"), "id", "late_rows")
+    features = with_trailing_features(complete, BLOCK_KEY, INFORMATIVE_SENSORS, FRAMES, lag=1)
+    unchanged = features.select(*FEATURE_COLUMNS, F.inline("asked"))
+    frames = _known_frames(scored.where("late_rows > 0"), loads).join(staged, KEY)
     outdated = with_trailing_features(frames, ["id"], INFORMATIVE_SENSORS, FRAMES, lag=1)
     columns = ["id", *FEATURE_COLUMNS, "late_rows"]
     return unchanged.select(*columns).union(outdated.where("is_scored").select(*columns))
