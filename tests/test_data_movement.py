@@ -30,6 +30,7 @@ from wearline.queries.streams import stream_ingest_landing, stream_score_reading
 from wearline.schema import FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
 from wearline.sources.dataset import TELEMETRY_LINES, read_readings, working_copy
+from wearline.streaming.running import replay
 
 pytestmark = pytest.mark.usefixtures("cluster_sized")
 
@@ -283,3 +284,15 @@ def test_a_stream_shuffles_the_stored_readings_only_to_lay_them_out(
 
 def test_features_meet_their_predictions_without_being_shuffled(spark, awkward_dir, plan_of):
     assert _shuffles_of("rstd_s2_20", [plan_of(point_in_time_features(spark, awkward_dir))]) == 0
+
+
+def test_a_replay_deals_out_its_deliveries_without_sorting(spark, warehouse, fleet):
+    runs = []
+    replay(warehouse, fleet, lambda _, stream: runs.append(stream))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "delivery" in plan and "Sort" not in plan
+    landed = spark.read.parquet((warehouse.root / "replays").path, recursiveFileLookup=True)
+    assert len(runs) == 3
+    assert_same_rows(landed, fleet)
