@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from time import monotonic, sleep
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ from wearline.models import examples, supervised, tuning
 from wearline.models.intervals import IntervalModel
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
+from wearline.operators.loading import load_outcomes
 from wearline.plans import marts
 from wearline.queries.marts import point_in_time_features
 from wearline.queries.storage import import_with_constraints
@@ -94,6 +96,27 @@ def many_examples(spark, warehouse, monkeypatch):
     return warehouse.overwrite("labelled", rows.withColumn("s4", rows.cycle.cast("double")))
 
 
+@pytest.fixture
+def staged(fleet):
+    """One made-up correction for each series."""
+    corrections = fleet.where("cycle = 3").withColumnRenamed("ingested_at", "staged_at")
+    return corrections.withColumns({"row_id": F.xxhash64(*KEY), "s2": F.lit(1.0)})
+
+
+def _shuffled_rows(spark, job):
+    """How many rows ``job`` writes to shuffles when the staged keys are too many to broadcast."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    with session_settings(spark, {BROADCAST_ROWS: "20"}):
+        job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for each in jobs for stage in each.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _shuffles_of(column, plans):
     inputs = re.findall(r"\) Exchange\nInput .*", "".join(plans))
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
@@ -296,3 +319,10 @@ def test_a_replay_deals_out_its_deliveries_without_sorting(spark, warehouse, fle
     landed = spark.read.parquet((warehouse.root / "replays").path, recursiveFileLookup=True)
     assert len(runs) == 3
     assert_same_rows(landed, fleet)
+
+
+def test_a_change_summary_shuffles_only_the_stored_rows_that_were_staged(spark, fleet, staged):
+    def summarise():
+        assert tuples(load_outcomes(staged, fleet), "inserted_rows", "updated_rows") == [(0, 40)]
+
+    assert 0 < _shuffled_rows(spark, summarise) < 1200
