@@ -25,6 +25,7 @@ from wearline.models.intervals import IntervalModel
 from wearline.operators.features import rolling_features
 from wearline.operators.joins import rows_with_keys, rows_without_keys
 from wearline.operators.loading import load_outcomes
+from wearline.operators.selection import latest_readings
 from wearline.plans import marts
 from wearline.queries.marts import point_in_time_features
 from wearline.queries.storage import import_with_constraints
@@ -326,3 +327,11 @@ def test_a_change_summary_shuffles_only_the_stored_rows_that_were_staged(spark,
         assert tuples(load_outcomes(staged, fleet), "inserted_rows", "updated_rows") == [(0, 40)]
 
     assert 0 < _shuffled_rows(spark, summarise) < 1200
+
+
+def test_latest_readings_are_found_without_sorting_and_keep_their_nulls(spark, plan_of):
+    records = [reading(1, 2, s3=2.0), reading(1, 1, s2=1.0), reading(2, None, s2=3.0)]
+    latest = latest_readings(readings_of(spark, records))
+    assert "Sort" not in plan_of(latest)
+    found = tuples(latest, "engine_id", "cycle", "series_rows", "s2", "s3")
+    assert found == [(1, 2, 2, None, 2.0), (2, None, 1, 3.0, None)]

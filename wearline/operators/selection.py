@@ -10,6 +10,7 @@ from wearline.schema import CHANNELS, SERIES
 from wearline.session import block_cycles
 
 ROWS_FROM_END = "_rows_from_end"
+_BEFORE_EVERY_CYCLE = -(2**63)
 
 
 def for_split(rows: DataFrame, split: str) -> DataFrame:
@@ -51,10 +52,13 @@ def last_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each series' reading of greatest cycle, with the number of rows in the series."""
-    latest = latest_per_key(
-        readings.drop("source_file"), SERIES, ["cycle"], F.count("*").alias("series_rows")
+    # Plain values are aggregated in a hash table. For a struct, Spark would sort all the readings.
+    cycle = F.coalesce("cycle", F.lit(_BEFORE_EVERY_CYCLE))
+    return readings.groupBy(*SERIES).agg(
+        F.max("cycle").alias("cycle"),
+        F.count("*").alias("series_rows"),
+        *(F.max_by(name, cycle).alias(name) for name in (*CHANNELS, "ingested_at")),
     )
-    return latest.select(*SERIES, "cycle", "series_rows", *CHANNELS, "ingested_at")
 
 
 def engine_history(
