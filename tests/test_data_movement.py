@@ -28,12 +28,13 @@ from wearline.operators.loading import load_outcomes
 from wearline.operators.selection import latest_readings
 from wearline.plans import marts
 from wearline.plans.ingest import load_readings
+from wearline.queries.ingest import load_staging_upsert
 from wearline.queries.marts import point_in_time_features
 from wearline.queries.storage import import_with_constraints
 from wearline.queries.streams import stream_ingest_landing, stream_score_readings
 from wearline.schema import ARCHIVE_FEED, FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
-from wearline.sources.dataset import TELEMETRY_LINES, read_readings, working_copy
+from wearline.sources.dataset import STAGED_ROWS, TELEMETRY_LINES, read_readings, working_copy
 from wearline.streaming.running import replay
 
 pytestmark = pytest.mark.usefixtures("cluster_sized")
@@ -346,3 +347,13 @@ def test_a_load_from_archives_shuffles_adopted_readings_once(spark, fleet, stage
     shuffled = _shuffled_rows(spark, lambda: load_readings(adopted, delivered, ARCHIVE_FEED))
     assert 1200 <= shuffled < 2 * 1200
     assert adopted.read(RAW.name).where("s2 = 1").count() == 40
+
+
+def test_a_load_of_staged_rows_shuffles_adopted_readings_once(spark, fleet, staged, tmp_path):
+    for table, rows in ((RAW.name, fleet), (STAGED_ROWS, staged)):
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    def load():
+        assert load_staging_upsert(spark, str(tmp_path)).where("s2 = 1").count() == 40
+
+    assert 1200 <= _shuffled_rows(spark, load) < 2 * 1200
