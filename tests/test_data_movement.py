@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -357,3 +358,17 @@ def test_a_load_of_staged_rows_shuffles_adopted_readings_once(spark, fleet, stag
         assert load_staging_upsert(spark, str(tmp_path)).where("s2 = 1").count() == 40
 
     assert 1200 <= _shuffled_rows(spark, load) < 2 * 1200
+
+
+@pytest.mark.parametrize("label", ["true_rul", "125"])
+def test_a_ridge_fit_from_covariances_equals_one_from_every_row(many_examples, label):
+    changes = {"true_rul": F.expr(label), "s2": F.expr("nullif(s2, 3d)"), "s3": F.lit(0.1)}
+    rows = many_examples.withColumns(changes)
+    ridge = supervised.fit_ridge(rows)
+    estimator = LinearRegression(
+        regParam=ridge.fitted.getRegParam(), standardization=False, solver="normal"
+    )
+    direct = estimator.fit(examples.examples(rows, ridge.scaling, "true_rul"))
+    assert ridge.fitted.summary.numInstances == 2 * 84
+    assert ridge.fitted.intercept == pytest.approx(direct.intercept, abs=1e-10)
+    assert list(ridge.fitted.coefficients) == pytest.approx(list(direct.coefficients), abs=1e-10)
