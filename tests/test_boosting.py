@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from wearline.models import histograms, supervised
+from wearline.models.intervals import IntervalModel
 from wearline.models.scaling import Scaling
 from wearline.models.supervised import TreeSettings, fit_trees
 from wearline.schema import FEATURE_COLUMNS
@@ -66,3 +67,11 @@ def test_a_constant_label_gives_trees_without_splits(labelled, scaling, counted_
     trees = fit_trees(labelled.withColumn("true_rul", F.lit(7)), TreeSettings(trees=2), scaling)
     assert trees.fitted.totalNumNodes == 2
     assert set(tuples(trees.predict(labelled), "pred_rul")) == {(7,)}
+
+
+def test_intervals_of_many_rows_are_fitted_from_histograms(labelled, counted_as_many, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("MLlib got the rows."))
+    model = IntervalModel.fit(labelled, settings=TreeSettings(trees=2, depth=4))
+    rows = model.predict(labelled).select("lower_rul", "true_rul", "upper_rul").toPandas()
+    assert rows.eval("lower_rul <= true_rul <= upper_rul").mean() >= 0.9
+    assert rows.eval("upper_rul - lower_rul").mean() <= 40
