@@ -1,12 +1,15 @@
 """Trees grown from histograms, against MLlib's own and within their means."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, local_path, tuples
 from wearline.models import histograms, supervised
+from wearline.models.histograms import BinnedExamples
 from wearline.models.intervals import IntervalModel
 from wearline.models.scaling import Scaling
 from wearline.models.supervised import TreeSettings, fit_trees
@@ -75,3 +78,27 @@ def test_intervals_of_many_rows_are_fitted_from_histograms(labelled, counted_as_
     rows = model.predict(labelled).select("lower_rul", "true_rul", "upper_rul").toPandas()
     assert rows.eval("lower_rul <= true_rul <= upper_rul").mean() >= 0.9
     assert rows.eval("upper_rul - lower_rul").mean() <= 40
+
+
+def test_every_row_is_counted_and_cached_in_64_bytes(labelled, scaling, counted_as_many):
+    examples = BinnedExamples(labelled, scaling, "true_rul", seed=0)
+    (root,) = examples.histograms([], [1])
+    (label_sum,) = labelled.agg(F.sum("true_rul")).first()
+    assert root.sum(axis=1).tolist() == [complex(label_sum, 3000)] * 84
+    blocks = examples._bins.collect() + examples._residuals.collect()
+    examples.close()
+    assert sum(block.nbytes for block in blocks) == 3000 * 64
+
+
+def test_a_long_fit_leaves_no_residuals_behind(spark, labelled, scaling, counted_as_many):
+    context = spark.sparkContext
+
+    def checkpoints() -> set[Path]:
+        folder = context.getCheckpointDir()
+        return set(local_path(folder).iterdir()) if folder else set()
+
+    cached, written = set(context._jsc.getPersistentRDDs()), checkpoints()
+    fit_trees(labelled, TreeSettings(trees=22, depth=1), scaling)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    # Spark's own cleaner takes the checkpoint of the bins.
+    assert len(checkpoints() - written) <= 1
