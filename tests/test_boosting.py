@@ -102,3 +102,16 @@ def test_a_long_fit_leaves_no_residuals_behind(spark, labelled, scaling, counted
     assert set(context._jsc.getPersistentRDDs()) <= cached
     # Spark's own cleaner takes the checkpoint of the bins.
     assert len(checkpoints() - written) <= 1
+
+
+def test_only_the_smaller_children_are_counted(labelled, scaling, counted_as_many, monkeypatch):
+    counted, count = [], BinnedExamples.histograms
+
+    def noting(*arguments):
+        totals = count(*arguments)
+        counted.append(totals[:, 0].imag.sum())
+        return totals
+
+    monkeypatch.setattr(BinnedExamples, "histograms", noting)
+    assert fit_trees(labelled, TreeSettings(trees=1), scaling).fitted.trees[0].depth == 6
+    assert len(counted) == 6 and counted[0] == 3000 and max(counted[1:]) <= 1500
