@@ -12,6 +12,7 @@ from wearline.models import histograms, supervised
 from wearline.models.histograms import BinnedExamples
 from wearline.models.intervals import IntervalModel
 from wearline.models.scaling import Scaling
+from wearline.models.store import ModelStore
 from wearline.models.supervised import TreeSettings, fit_trees
 from wearline.schema import FEATURE_COLUMNS
 
@@ -115,3 +116,15 @@ def test_only_the_smaller_children_are_counted(labelled, scaling, counted_as_man
     monkeypatch.setattr(BinnedExamples, "histograms", noting)
     assert fit_trees(labelled, TreeSettings(trees=1), scaling).fitted.trees[0].depth == 6
     assert len(counted) == 6 and counted[0] == 3000 and max(counted[1:]) <= 1500
+
+
+def test_trees_from_histograms_score_alike_after_loading(
+    warehouse, labelled, scaling, counted_as_many
+):
+    trees, store = fit_trees(labelled, TreeSettings(trees=3), scaling), ModelStore(warehouse)
+    store.save("v1", trees)
+    loaded = store.load("v1")
+    assert (loaded.fitted.getMaxDepth(), loaded.fitted.numFeatures) == (6, 84)
+    assert loaded.fitted.treeWeights == [1, 0.05, 0.05]
+    scores = (model.predict(labelled).select("id", "pred_rul") for model in (loaded, trees))
+    assert_same_rows(*scores, tolerance=0)
