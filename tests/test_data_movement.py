@@ -30,7 +30,7 @@ from wearline.operators.selection import latest_readings
 from wearline.plans import marts
 from wearline.plans.ingest import load_readings
 from wearline.queries.ingest import load_staging_upsert
-from wearline.queries.marts import point_in_time_features
+from wearline.queries.marts import point_in_time_features, training_set_build
 from wearline.queries.storage import import_with_constraints
 from wearline.queries.streams import stream_ingest_landing, stream_score_readings
 from wearline.schema import ARCHIVE_FEED, FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
@@ -372,3 +372,11 @@ def test_a_ridge_fit_from_covariances_equals_one_from_every_row(many_examples, l
     assert ridge.fitted.summary.numInstances == 2 * 84
     assert ridge.fitted.intercept == pytest.approx(direct.intercept, abs=1e-10)
     assert list(ridge.fitted.coefficients) == pytest.approx(list(direct.coefficients), abs=1e-10)
+
+
+def test_the_training_set_is_read_back_sensor_by_sensor(spark, fleet, tmp_path):
+    fleet.write.parquet(str(tmp_path / f"{RAW.name}.parquet"))
+    rows = training_set_build(spark, str(tmp_path))
+    tasks = rows.select("sensor", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks["sensor"].value_counts().tolist() == [600] * 14
+    assert (tasks.groupby("task")["sensor"].nunique() == 1).all()
