@@ -31,11 +31,13 @@ from wearline.plans import marts
 from wearline.plans.ingest import load_readings
 from wearline.queries.ingest import load_staging_upsert
 from wearline.queries.marts import point_in_time_features, training_set_build
+from wearline.queries.modelling import rul_interval_estimates
 from wearline.queries.storage import import_with_constraints
 from wearline.queries.streams import stream_ingest_landing, stream_score_readings
 from wearline.schema import ARCHIVE_FEED, FEATURE_COLUMNS, FEATURES, KEY, RAW, SPLITS
 from wearline.session import BROADCAST_ROWS, session_settings
 from wearline.sources.dataset import STAGED_ROWS, TELEMETRY_LINES, read_readings, working_copy
+from wearline.sources.warehouse import Warehouse
 from wearline.streaming.running import replay
 
 pytestmark = pytest.mark.usefixtures("cluster_sized")
@@ -257,6 +259,24 @@ def test_a_large_interval_fit_copies_no_examples(many_examples, checkpointed_col
     assert covered.count() >= 0.9 * 600
 
 
+def test_a_large_interval_fit_stores_only_the_engines_that_fit(spark, fleet, tmp_path, monkeypatch):
+    two_engines = fleet.where("engine_id < 4").toArrow().to_pylist()
+    data_dir = write_tables(tmp_path, {RAW.name: two_engines})
+    stored, overwrite = [], Warehouse.overwrite
+
+    def noting(*arguments):
+        written = overwrite(*arguments)
+        stored.append(tuples(written.groupBy("engine_id").count()))
+        return written
+
+    monkeypatch.setattr(Warehouse, "overwrite", noting)
+    settings = supervised.TreeSettings(trees=1, depth=2)
+    expected = rul_interval_estimates(spark, data_dir, settings).toArrow()
+    monkeypatch.setattr(examples, "_SPREAD_ROWS_PER_CORE", 0)
+    assert_same_rows(rul_interval_estimates(spark, data_dir, settings), expected)
+    assert stored == [[(0, 30), (2, 30)], [(0, 30)]]
+
+
 def test_a_scratch_warehouse_frees_replaced_partitions_but_not_its_input(spark, fleet, tmp_path):
     fleet.write.parquet(str(tmp_path / f"{RAW.name}.parquet"))
     scratch = working_copy(spark, str(tmp_path), RAW.name, scratch=True)

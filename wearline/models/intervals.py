@@ -4,13 +4,16 @@ Trees are fitted to most engines, and their errors are measured on the others. E
 towards failure, so each band of predicted life gets margins of its own.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.models.examples import is_small_fit
 from wearline.models.supervised import STUDY_TREES, FeatureModel, TreeSettings, fit_trees
 from wearline.schema import RUL_CAP
+from wearline.session import SINGLE_USE_SHUFFLES, WIDE_ROW_SETTINGS, session_settings
 
 _BAND_CYCLES = 15
 _ENGINES_PER_CALIBRATION_ENGINE = 3
@@ -60,20 +63,35 @@ class IntervalModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, coverage: float = 0.9, settings: TreeSettings = STUDY_TREES
+        cls,
+        labelled: DataFrame,
+        coverage: float = 0.9,
+        settings: TreeSettings = STUDY_TREES,
+        store: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+        keys: DataFrame | None = None,
     ) -> "IntervalModel":
         """Fit to some engines and calibrate on the others.
 
         The first engine always fits and the last always calibrates. A lone engine leaves nothing
         to calibrate on, so every interval is then the label's whole range.
+
+        If ``labelled`` is not stored yet, ``store`` writes rows and reads them back. Of many rows
+        it gets only those that fit, since the others are read just once. Stored ``keys``, one for
+        each labelled row, spare computing the rows only to count them.
         """
-        engine = F.col("engine_id")
-        first, last = labelled.agg(F.min(engine), F.max(engine)).first()
+        spark, engine = labelled.sparkSession, F.col("engine_id")
+        keys = labelled if keys is None else keys
+        first, last, count = keys.agg(F.min(engine), F.max(engine), F.count("*")).first()
         is_drawn = F.pmod(F.xxhash64(engine), F.lit(_ENGINES_PER_CALIBRATION_ENGINE)) == 0
         calibrates = (engine != first) & (is_drawn | (engine == last))
-        fitting, calibration = labelled.where(~calibrates), labelled.where(calibrates)
+        if is_small_fit(spark, count):
+            labelled = store(labelled)
+            fitting = labelled.where(~calibrates)
+        else:
+            fitting = store(labelled.where(~calibrates))
         trees = fit_trees(fitting, settings)
-        return cls(trees, _margins(_estimate(trees, calibration), coverage))
+        with session_settings(spark, WIDE_ROW_SETTINGS | SINGLE_USE_SHUFFLES):
+            return cls(trees, _margins(_estimate(trees, labelled.where(calibrates)), coverage))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``lower_rul``, ``pred_rul`` and ``upper_rul``, all within the label's range."""
