@@ -128,3 +128,16 @@ def test_trees_from_histograms_score_alike_after_loading(
     assert loaded.fitted.treeWeights == [1, 0.05, 0.05]
     scores = (model.predict(labelled).select("id", "pred_rul") for model in (loaded, trees))
     assert_same_rows(*scores, tolerance=0)
+
+
+def test_only_the_first_root_is_counted(labelled, scaling, counted_as_many, monkeypatch):
+    counted, count = [], BinnedExamples.histograms
+
+    def noting(*arguments):
+        totals = count(*arguments)
+        counted.append(totals[:, 0].imag.sum())
+        return totals
+
+    monkeypatch.setattr(BinnedExamples, "histograms", noting)
+    fit_trees(labelled, TreeSettings(trees=3, depth=2), scaling)
+    assert len(counted) == 6 and counted[0] == 3000 and max(counted[1:]) <= 1500
