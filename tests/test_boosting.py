@@ -1,5 +1,6 @@
 """Trees grown from histograms, against MLlib's own and within their means."""
 
+import gc
 from pathlib import Path
 
 import numpy as np
@@ -141,3 +142,11 @@ def test_only_the_first_root_is_counted(labelled, scaling, counted_as_many, monk
     monkeypatch.setattr(BinnedExamples, "histograms", noting)
     fit_trees(labelled, TreeSettings(trees=3, depth=2), scaling)
     assert len(counted) == 6 and counted[0] == 3000 and max(counted[1:]) <= 1500
+
+
+def test_a_pass_leaves_the_garbage_collector_little_to_scan():
+    try:
+        histograms._histograms([], 84, [], [1])
+        assert len(gc.get_objects()) <= 20_000
+    finally:
+        gc.unfreeze()
