@@ -2,6 +2,7 @@
 
 import gc
 from pathlib import Path
+from time import monotonic, sleep
 
 import numpy as np
 import pytest
@@ -150,3 +151,19 @@ def test_a_pass_leaves_the_garbage_collector_little_to_scan():
         assert len(gc.get_objects()) <= 20_000
     finally:
         gc.unfreeze()
+
+
+def test_spreading_the_bins_leaves_no_shuffle_files(spark, labelled, scaling, counted_as_many):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before, examples = shuffle_files(), BinnedExamples(labelled, scaling, "true_rul", seed=0)
+    deadline = monotonic() + 3
+    while shuffle_files() - before and monotonic() < deadline:
+        sleep(0.1)
+    assert not shuffle_files() - before
+    assert examples.histograms([], [1])[0, 0].imag.sum() == 3000
+    examples.close()
