@@ -1,6 +1,7 @@
 """Trees grown from histograms, against MLlib's own and within their means."""
 
 import gc
+import tracemalloc
 from pathlib import Path
 from time import monotonic, sleep
 
@@ -153,6 +154,26 @@ def test_a_pass_leaves_the_garbage_collector_little_to_scan():
         gc.unfreeze()
 
 
+def test_many_leaves_are_tallied_exactly_in_little_memory():
+    random = np.random.default_rng(0)
+    words, residuals = random.integers(2**60, size=(7, 2000)), random.integers(99, size=2000) / 4
+    blocks = zip(np.hsplit(words, 20), np.hsplit(residuals, 20))
+    splits = [(node, node.bit_length() - 1, 15) for node in range(1, 32)]
+    tracemalloc.start()
+    try:
+        found = histograms._histograms(blocks, 84, splits, range(32, 64))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.unfreeze()
+
+    bins = np.array([words[feature // 12] >> feature % 12 * 5 & 31 for feature in range(84)])
+    leaves, expected = [16, 8, 4, 2, 1] @ (bins[:5] > 15), np.zeros((32, 84, 32), complex)
+    np.add.at(expected, (leaves, np.arange(84)[:, None], bins), np.tile(residuals + 1j, (84, 1)))
+    np.testing.assert_array_equal(found, expected)
+    assert peak < 8_000_000
+
+
 def test_spreading_the_bins_leaves_no_shuffle_files(spark, labelled, scaling, counted_as_many):
     blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
